@@ -148,7 +148,8 @@ def launch_counts_all(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_D
     grouped = spark.sql(
         """
         SELECT os, version, province, channel, nu,
-               grouping_id(os, version, province, channel, nu) AS gid,
+               grouping(os) AS g_os, grouping(version) AS g_version,
+               grouping(province) AS g_province, grouping(channel) AS g_channel,
                sum(n) AS all_n,
                sum(CASE WHEN province IS NOT NULL THEN n END) AS matched_n
         FROM __launch_pre
@@ -156,21 +157,22 @@ def launch_counts_all(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_D
         """
     )
     d = dated_key
-    # grouping_id bits, high to low: os, version, province, channel, nu (1 = aggregated away).
-    gid_os, gid_version, gid_province, gid_channel = 0b01110, 0b10110, 0b11010, 0b11000
+    is_os = F.col("g_os") == 0
+    is_version = F.col("g_version") == 0
+    is_province = (F.col("g_province") == 0) & (F.col("g_channel") == 1)
     hashes = (
-        F.when(F.col("gid") == gid_os, F.lit(d(OS_PREFIX, run_date)))
-        .when(F.col("gid") == gid_version, F.lit(d(VERSION_PREFIX, run_date)))
-        .when(F.col("gid") == gid_province, F.lit(d(PROVINCE_PREFIX, run_date)))
-        .when(F.col("gid") == gid_channel, F.lit(d(PROVINCE_CHANNEL_PREFIX, run_date)))
+        F.when(is_os, F.lit(d(OS_PREFIX, run_date)))
+        .when(is_version, F.lit(d(VERSION_PREFIX, run_date)))
+        .when(is_province, F.lit(d(PROVINCE_PREFIX, run_date)))
+        .otherwise(F.lit(d(PROVINCE_CHANNEL_PREFIX, run_date)))
     )
     field = (
-        F.when(F.col("gid") == gid_os, field_text([F.col("os"), F.col("nu")]))
-        .when(F.col("gid") == gid_version, field_text([F.col("version"), F.col("nu")]))
-        .when(F.col("gid") == gid_province, field_text([F.col("province"), F.col("nu")]))
+        F.when(is_os, field_text([F.col("os"), F.col("nu")]))
+        .when(is_version, field_text([F.col("version"), F.col("nu")]))
+        .when(is_province, field_text([F.col("province"), F.col("nu")]))
         .otherwise(field_text([F.col("province"), F.col("channel"), F.col("nu")]))
     )
-    value = F.when(F.col("gid").isin(gid_os, gid_version), F.col("all_n")).otherwise(F.col("matched_n"))
+    value = F.when(is_os | is_version, F.col("all_n")).otherwise(F.col("matched_n"))
     return (
         grouped.select(hashes.alias("hash"), field.alias("field"), value.cast("string").alias("value"))
         .where(F.col("value").isNotNull())
