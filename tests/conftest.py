@@ -35,11 +35,12 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
     )
+    from pyspark import SparkConf
+
+    if not SparkConf().get("spark.checkpoint.dir", None):
+        # Only where the cluster names no shared folder, as on a test machine.
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tideline-ckpt-", dir="/tmp"))
     session = builder.getOrCreate()
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        path = tempfile.mkdtemp(prefix="tideline-ckpt-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
