@@ -18,11 +18,17 @@ CASES = [
     (clickstream.startups_by_province_channel_literal, C.STARTUPS_BY_PROVINCE_CHANNEL_LITERAL_SQL),
     (clickstream.new_devices, C.NEW_DEVICES_SQL),
     (clickstream.device_registry_sink, C.DEVICE_REGISTRY_SINK_SQL),
+    (clickstream.startup_events, C.STARTUP_EVENTS_SQL),
+    (clickstream.product_events, C.PRODUCT_EVENTS_SQL),
+    (clickstream.project_dimensions, C.PROJECT_DIMENSIONS_SQL),
+    (clickstream.enrich_province, C.ENRICH_PROVINCE_SQL),
     (clickstream.sliding_product_count, C.SLIDING_PRODUCT_COUNT_SQL),
     (clickstream.top_products, C.TOP_PRODUCTS_SQL),
     (clickstream.late_access_events, C.LATE_ACCESS_EVENTS_SQL),
     (words.word_count, R.WORD_COUNT_SQL),
     (words.hash_sink_pair, R.HASH_SINK_PAIR_SQL),
+    (words.explode_tokens, R.EXPLODE_TOKENS_SQL),
+    (words.filter_not_blank, R.FILTER_NOT_BLANK_SQL),
     (words.keyed_reduce, R.KEYED_REDUCE_SQL),
     (words.message_count, R.MESSAGE_COUNT_SQL),
     (words.tumbling_word_count, R.TUMBLING_WORD_COUNT_SQL),
@@ -56,6 +62,7 @@ CASES = [
     (keyed.running_average_rounded, R.RUNNING_AVERAGE_ROUNDED_SQL),
     (keyed.count_window, R.COUNT_WINDOW_SQL),
     (relational.jdbc_scan, R.JDBC_SCAN_SQL),
+    (relational.jdbc_query, R.JDBC_QUERY_SQL),
     (relational.table_message_count, R.TABLE_MESSAGE_COUNT_SQL),
     (relational.jdbc_upsert, R.JDBC_UPSERT_SQL),
     (relational.csv_ledger_scan, R.CSV_LEDGER_SCAN_SQL),

@@ -25,6 +25,7 @@ from tideline.operators.enrich import (
     sized_broadcast,
 )
 from tideline.operators.lateness import with_max_seen, window_open
+from tideline.operators.membership import bloom_first_seen
 from tideline.operators.parsing import parse_access_log as _parse
 from tideline.operators.ranking import top_k
 from tideline.operators.windows import assign_windows, bounds_as_timestamps, last_window_start
@@ -56,6 +57,32 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return events(spark, data_dir)
 
 
+def startup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App launches: valid events whose event is exactly 'startup'."""
+    return L.startup_events(events(spark, data_dir))
+
+
+def product_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product interactions: valid events not exactly 'startup' (null passes) with a product."""
+    return L.product_events(events(spark, data_dir))
+
+
+def project_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each launch as its grouping fields (os, nu) and a count of one, ready to be summed."""
+    return startup_events(spark, data_dir).select("seq", "os", "nu", F.lit(1).cast("long").alias("one"))
+
+
+def enrich_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches with a non-blank ip resolved to a non-blank province through the lookup table.
+
+    A many-to-one equi-join on ip; the lookup side is broadcast behind a row-count check.
+    """
+    launches = L.startup_events(events(spark, data_dir), require_ip=True).select("seq", "ip", "channel", "nu")
+    return launches.join(sized_broadcast(province_dim(_lookup(spark, data_dir))), on="ip", how="inner").select(
+        "seq", "ip", "province", "channel", "nu"
+    )
+
+
 def startups_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """App launches per (os, nu): counts events, not users."""
     return L.count_by(L.startup_events(events(spark, data_dir)), ["os", "nu"])
@@ -97,6 +124,20 @@ def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.first_rows(L.startup_events(events(spark, data_dir)), ["os", "device"])
 
 
+def new_devices_approx(
+    spark: SparkSession, data_dir: str, expected_devices: int = 10_000, fpp: float = 0.001
+) -> DataFrame:
+    """First launches per (os, device) detected with a per-os Bloom filter.
+
+    A subset of `new_devices` (same rows): a device the filter wrongly reports as seen
+    is missed, at a rate below `fpp`; filters are sized for the actual device count, at
+    least `expected_devices` per os.
+    """
+    firsts = L.first_rows(L.startup_events(events(spark, data_dir)), ["os", "device"])
+    kept = bloom_first_seen(L.flatten_product(firsts), "os", "device", L.FLAT_SCHEMA, expected_per_group=expected_devices, fpp=fpp)
+    return L.nest_product(kept)
+
+
 def device_registry(first_launches: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Registry hash rows: per non-null device, the uid of its latest first launch."""
     latest = L.latest_value(first_launches, "device", "uid")

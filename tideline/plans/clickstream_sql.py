@@ -115,3 +115,17 @@ LATE_ACCESS_EVENTS_SQL = (
     "SELECT seq, time, m AS max_seen_time, event, category, product FROM pe "
     "WHERE m IS NOT NULL AND 30000 * floor(time / 30000)::BIGINT + 300000 <= m - 20000"
 )
+
+STARTUP_EVENTS_SQL = f"{_EV} SELECT * FROM ev WHERE event = 'startup'"
+
+PRODUCT_EVENTS_SQL = f"{_EV} SELECT * FROM ev WHERE event IS DISTINCT FROM 'startup' AND product IS NOT NULL"
+
+PROJECT_DIMENSIONS_SQL = f"{_EV} SELECT seq, os, nu, 1::BIGINT AS one FROM ev WHERE event = 'startup'"
+
+ENRICH_PROVINCE_SQL = (
+    f"{_EV} SELECT e.seq, e.ip, p.province, e.channel, e.nu FROM ev e JOIN {_PROV} p ON e.ip = p.ip "
+    f"WHERE e.event = 'startup' AND {_NOT_BLANK_IP.replace('ip ', 'e.ip ').replace('(ip,', '(e.ip,')}"
+)
+
+# A stream job's final result equals its batch job's over the whole table.
+TEXT_FILE_STREAM_SQL = "SELECT line FROM access_log"

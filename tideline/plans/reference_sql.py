@@ -195,3 +195,13 @@ CSV_LEDGER_SCAN_SQL = (
     )
     + " FROM f"
 )
+
+_TOKEN_ROWS = (
+    f'WITH {RECORDS}, s AS (SELECT partition, "offset", {split_sql("value", ",")} AS arr FROM records WHERE value IS NOT NULL) '
+    'SELECT partition, "offset", unnest(range(len(arr)))::INTEGER AS pos, unnest(arr) AS word FROM s'
+)
+EXPLODE_TOKENS_SQL = _TOKEN_ROWS
+FILTER_NOT_BLANK_SQL = f"SELECT * FROM ({_TOKEN_ROWS}) WHERE NOT regexp_full_match(word, '{WS}*')"
+JDBC_QUERY_SQL = "SELECT value FROM word_totals WHERE count > 0"
+TEXT_SCAN_SQL = f"WITH {RECORDS} SELECT value FROM records WHERE value IS NOT NULL"
+LIVE_LINE_STREAM_SQL = "SELECT line FROM timed_words"

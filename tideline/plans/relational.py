@@ -10,7 +10,7 @@ from tideline.operators.tokens import count_values
 from tideline.plans.words import word_count
 from tideline.sinks.jdbc import merge_counts
 from tideline.sources.jdbc import id_range
-from tideline.sources.tables import read_table
+from tideline.sources.tables import read_table, sql_over_tables
 
 
 def jdbc_scan(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
@@ -22,6 +22,22 @@ def jdbc_scan(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int
     return id_range(read_table(spark, data_dir, "kv_rows"), lo, hi).select("id", "value")
 
 
+# The analytic query the ad-hoc SQL job runs by default, and the column it reads.
+TOP_WORDS_SQL = "SELECT value, count FROM word_totals WHERE count > 0 ORDER BY count DESC, value"
+TOP_WORDS_COLUMN = "value"
+
+
+def jdbc_query(
+    spark: SparkSession, data_dir: str, sql: str = TOP_WORDS_SQL, column: str = TOP_WORDS_COLUMN, tables: tuple[str, ...] = ("word_totals",)
+) -> DataFrame:
+    """Run SQL text over the folder's tables and read the named result column.
+
+    The folder's tables stand in for the analytic database, as views named after the
+    tables; `tideline.sources.jdbc.jdbc_query` sends the same text to a database.
+    """
+    return sql_over_tables(spark, data_dir, sql, tables).select(column)
+
+
 def table_message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each source message and merge the counts into the result table."""
     src = read_table(spark, data_dir, "kv_rows").where(F.col("value").isNotNull())

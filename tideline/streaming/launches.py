@@ -68,48 +68,9 @@ def run_launch_counts(
     return writer.foreachBatch(keyed_batch_writer(table, to_hash, client_factory)).start(), table
 
 
-# Event columns with the product struct flattened, as the stateful step passes them.
-_FLAT = [
-    ("seq", "bigint"),
-    ("pt", "timestamp"),
-    ("deviceType", "string"),
-    ("uid", "string"),
-    ("product_present", "boolean"),
-    ("product_name", "string"),
-    ("product_category", "string"),
-    ("os", "string"),
-    ("ip", "string"),
-    ("nu", "int"),
-    ("channel", "string"),
-    ("time", "bigint"),
-    ("event", "string"),
-    ("net", "string"),
-    ("device", "string"),
-    ("version", "string"),
-]
-FLAT_SCHEMA = ", ".join(f"{n} {t}" for n, t in _FLAT)
 SEEN_SCHEMA = "seen boolean"
 
 
-def _flatten(events: DataFrame) -> DataFrame:
-    return events.select(
-        *[F.col(n) for n, _ in _FLAT[:4]],
-        F.col("product").isNotNull().alias("product_present"),
-        F.col("product.name").alias("product_name"),
-        F.col("product.category").alias("product_category"),
-        *[F.col(n) for n, _ in _FLAT[7:]],
-    )
-
-
-def _unflatten(flat: DataFrame) -> DataFrame:
-    product = F.when(
-        F.col("product_present"), F.struct(F.col("product_name").alias("name"), F.col("product_category").alias("category"))
-    )
-    return flat.select(
-        "seq", "pt", "deviceType", "uid", product.alias("product"), "os", "ip", "nu", "channel", "time", "event", "net", "device", "version"
-    )
-
-
 def _first_unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the smallest-seq row of a pair never emitted before, then mark the pair seen.
 
@@ -139,10 +100,10 @@ def first_launches(lines: DataFrame) -> DataFrame:
     kept in the checkpointed state store (one small entry per pair, never expired).
     """
     launches = L.startup_events(valid_events(classify_access_lines(lines)))
-    firsts = _flatten(launches).groupBy("os", "device").applyInPandasWithState(
-        _first_unseen, FLAT_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    firsts = L.flatten_product(launches).groupBy("os", "device").applyInPandasWithState(
+        _first_unseen, L.FLAT_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    return _unflatten(firsts)
+    return L.nest_product(firsts)
 
 
 def run_new_devices(
