@@ -27,8 +27,8 @@ CASES = [
     (clickstream.late_access_events, C.LATE_ACCESS_EVENTS_SQL),
     (words.word_count, R.WORD_COUNT_SQL),
     (words.hash_sink_pair, R.HASH_SINK_PAIR_SQL),
-    (words.explode_tokens, R.EXPLODE_TOKENS_SQL),
-    (words.filter_not_blank, R.FILTER_NOT_BLANK_SQL),
+    (words.token_rows, R.EXPLODE_TOKENS_SQL),
+    (words.non_blank_token_rows, R.FILTER_NOT_BLANK_SQL),
     (words.keyed_reduce, R.KEYED_REDUCE_SQL),
     (words.message_count, R.MESSAGE_COUNT_SQL),
     (words.tumbling_word_count, R.TUMBLING_WORD_COUNT_SQL),

@@ -8,14 +8,16 @@ object whose known fields have the declared JSON types:
 * `nu` (32-bit) and `time` (64-bit) are whole numbers, bare or quoted as optionally
   signed digits; absent or null they read as 0.
 
-Unknown fields are ignored. Everything runs as built-in Spark expressions: the line is
-parsed once into a VARIANT value, and `schema_of_variant` on each known field gives its
-JSON type, so a number in a text field or a fraction in `nu` is caught exactly.
+Unknown fields are ignored. Everything runs as built-in Spark expressions inside
+whole-stage code generation: the line is parsed into a VARIANT value (see
+`with_access_fields` for how trailing text is ruled out), and `schema_of_variant` on each
+known field gives its JSON type, so a number in a text field or a fraction in `nu` is
+caught exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,92 +58,140 @@ _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _DIGITS = r"^[+-]?[0-9]+$"
 
 
-def _sub(v: Column, path: str) -> Column:
-    return F.variant_get(v, path, "variant")
+def _depth_walk_single(brackets: Column) -> Column:
+    """Exact test on a bracket string: depth first returns to zero at its very end."""
+    walk = F.aggregate(
+        F.split(brackets, ""),
+        F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")),
+        lambda acc, ch: F.struct(
+            (acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1)).alias("d"),
+            (acc["z"] + F.when(acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1) == 0, 1).otherwise(0)).alias("z"),
+        ),
+    )
+    return (walk["d"] == 0) & (walk["z"] == 1)
 
 
-def _jtype(v: Column, path: str) -> Column:
-    """JSON type name of the value at `path`: null when absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(_sub(v, path))
+# Nesting levels settled by pair-cancelling regex passes; deeper lines take the exact walk.
+_CANCEL_PASSES = 6
+_JSON_WS_CHARS = " \t\n\r"
 
 
-def _absent_or_null(t: Column) -> Column:
-    return t.isNull() | (t == "VOID")
+def _brackets_single(line: Column) -> Column:
+    """Exact: with string literals removed, the line's brackets form one balanced `{...}`.
 
+    Each regex pass cancels every innermost `{}` or `[]` pair; when the inside of the
+    outer braces cancels to nothing the line is settled, and only the rest (unbalanced
+    or very deep lines) take the character walk.
+    """
+    brackets = F.regexp_replace(line, _JSON_STRING + r"|[^\[\]{}\"]+", "")
+    inner = F.regexp_extract(brackets, r"^\{(.*)\}$", 1)
+    reduced = inner
+    for _ in range(_CANCEL_PASSES):
+        reduced = F.regexp_replace(reduced, r"\{\}|\[\]", "")
+    return F.when(brackets.rlike(r"^\{.*\}$") & (reduced == ""), F.lit(True)).otherwise(_depth_walk_single(brackets))
 
-def _text(v: Column, path: str) -> tuple[Column, Column]:
-    t = _jtype(v, path)
-    ok = _absent_or_null(t) | (t == "STRING")
-    value = F.when(t == "STRING", F.try_variant_get(v, path, "string"))
-    return ok, value
 
+def _single_object(line: Column) -> Column:
+    """The line is one JSON object with nothing but JSON white space around it (exact).
 
-def _whole(v: Column, path: str, sql_type: str) -> tuple[Column, Column]:
-    """A whole number of `sql_type` ('int' or 'bigint'), bare or as quoted digits; 0 if absent."""
-    t = _jtype(v, path)
-    bare = F.when(t.isin(_INTEGER_TYPES), F.try_variant_get(v, path, sql_type))
-    text = F.try_variant_get(v, path, "string")
-    quoted = F.when((t == "STRING") & text.rlike(_DIGITS), text.try_cast(sql_type))
-    value = F.coalesce(bare, quoted)
-    ok = _absent_or_null(t) | value.isNotNull()
-    return ok, F.when(_absent_or_null(t), F.lit(0).cast(sql_type)).otherwise(value)
+    Kept for single expressions; tables use the cheaper wrapped parses of
+    `with_access_fields`.
+    """
+    trimmed = F.btrim(line, F.lit(_JSON_WS_CHARS))
+    return trimmed.startswith("{") & trimmed.endswith("}") & _brackets_single(line)
 
 
-def _single_object(line: Column) -> Column:
-    """The line is one JSON object with nothing but JSON white space around it.
+_TOP = [*TEXT_FIELDS, "nu", "time", "product"]
+_TOP_STRUCT = "struct<" + ", ".join(f"`{n}`: variant" for n in _TOP) + ">"
+_PRODUCT_STRUCT = "struct<`name`: variant, `category`: variant>"
+VALID_COL = "__valid"
 
-    A variant parse stops after the first value, so trailing text is checked here: the
-    line must end in '}' and, with string literals removed, its brackets must first
-    return to depth zero at the very end.
-    """
-    brackets = F.regexp_replace(F.regexp_replace(line, _JSON_STRING, ""), r"[^\[\]{}]", "")
-    depth_walk = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")),
-        lambda acc, ch: F.struct(
-            (acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1)).alias("d"),
-            (acc["z"] + F.when(acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1) == 0, 1).otherwise(0)).alias("z"),
-        ),
-    )
-    return (
-        line.rlike("^" + _JSON_WS + "*\\{")
-        & line.rlike("\\}" + _JSON_WS + "*$")
-        & (depth_walk["d"] == 0)
-        & (depth_walk["z"] == 1)
-    )
 
+def event_col(name: str) -> str:
+    """Name of the column that `with_access_fields` gives event field `name`."""
+    return f"__e_{name}"
 
-def parse_access_struct(line: Column) -> Column:
-    """Parse one app-event line into `struct<valid boolean, event EVENT_SCHEMA>`.
 
-    `valid` is false for every line that is not a valid event; `event` is then null.
+def with_access_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add `__valid` and one `__e_<field>` column per event field, parsed from `line_col`.
+
+    A variant parse reads the first JSON value and ignores what follows, so the line is
+    parsed twice, wrapped: as `[line]`, which must hold exactly one element, and as
+    `{"k":line}`. Trailing text would have to start with ',' (a second element), or with
+    both ']' and '}' to close both wrappers, which it cannot; so both parses succeeding
+    means nothing trails the object. The object's known fields are read in one cast to a
+    struct of variants, and each field's JSON type once. Work is staged in projections
+    so each piece is computed once per line. Event columns are null on invalid lines.
     """
-    v = F.try_parse_json(line)
-    checks = [v.isNotNull(), _single_object(line)]
-    fields: dict[str, Column] = {}
-    for name in TEXT_FIELDS:
-        ok, value = _text(v, f"$.{name}")
-        checks.append(ok)
-        fields[name] = value
-    nu_ok, nu = _whole(v, "$.nu", "int")
-    time_ok, time = _whole(v, "$.time", "bigint")
-    checks += [nu_ok, time_ok]
-    fields["nu"] = nu
-    fields["time"] = time
-
-    pt = _jtype(v, "$.product")
-    name_ok, name = _text(v, "$.product.name")
-    cat_ok, cat = _text(v, "$.product.category")
-    product_is_object = pt.startswith("OBJECT")
-    checks.append(_absent_or_null(pt) | (product_is_object & name_ok & cat_ok))
-    fields["product"] = F.when(product_is_object, F.struct(name.alias("name"), cat.alias("category")))
-
-    valid = checks[0]
-    for c in checks[1:]:
+    line = F.col(line_col)
+    trimmed = F.btrim(line, F.lit(_JSON_WS_CHARS))
+    df = df.withColumns(
+        {
+            "__w1": F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))),
+            "__w2": F.try_parse_json(F.concat(F.lit('{"k":'), line, F.lit("}"))),
+        }
+    )
+    shape = (
+        trimmed.startswith("{")
+        & F.col("__w1").isNotNull()
+        & F.col("__w2").isNotNull()
+        & F.variant_get(F.col("__w1"), "$[1]", "variant").isNull()
+    )
+    df = df.withColumns(
+        {"__shape": F.coalesce(shape, F.lit(False)), "__s": F.try_variant_get(F.col("__w1"), "$[0]", _TOP_STRUCT)}
+    )
+    df = df.withColumn("__sp", F.try_variant_get(F.col("__s.product"), "$", _PRODUCT_STRUCT))
+    subs = {n: F.col(f"__s.{n}") for n in _TOP}
+    subs["product_name"] = F.col("__sp.name")
+    subs["product_category"] = F.col("__sp.category")
+    df = df.withColumns({f"__t_{k}": F.schema_of_variant(c) for k, c in subs.items()})
+
+    def t(k: str) -> Column:
+        return F.col(f"__t_{k}")
+
+    def sub(k: str, sql_type: str) -> Column:
+        return F.try_variant_get(subs[k], "$", sql_type)
+
+    def absent(k: str) -> Column:
+        return t(k).isNull() | (t(k) == "VOID")
+
+    values: dict[str, Column] = {}
+    oks: list[Column] = [F.col("__shape")]
+    for k in [*TEXT_FIELDS, "product_name", "product_category"]:
+        values[k] = F.when(t(k) == "STRING", sub(k, "string"))
+        ok = absent(k) | (t(k) == "STRING")
+        if k in TEXT_FIELDS:
+            oks.append(ok)
+        else:
+            values[f"{k}_ok"] = ok
+    for k, sql_type in (("nu", "int"), ("time", "bigint")):
+        bare = F.when(t(k).isin(_INTEGER_TYPES), sub(k, sql_type))
+        text = F.when(t(k) == "STRING", sub(k, "string"))
+        quoted = F.when(text.rlike(_DIGITS), text.try_cast(sql_type))
+        values[f"{k}_raw"] = F.coalesce(bare, quoted)
+    df = df.withColumns({f"__x_{k}": c for k, c in values.items()})
+
+    def x(k: str) -> Column:
+        return F.col(f"__x_{k}")
+
+    is_object = t("product").startswith("OBJECT")
+    oks += [
+        absent("nu") | x("nu_raw").isNotNull(),
+        absent("time") | x("time_raw").isNotNull(),
+        absent("product") | (is_object & x("product_name_ok") & x("product_category_ok")),
+    ]
+    valid = oks[0]
+    for c in oks[1:]:
         valid = valid & c
-    valid = F.coalesce(valid, F.lit(False))
-    event = F.when(valid, F.struct(*[fields[n].alias(n) for n in EVENT_FIELDS]))
-    return F.struct(valid.alias("valid"), event.alias("event"))
+    df = df.withColumn(VALID_COL, F.coalesce(valid, F.lit(False)))
+
+    fields: dict[str, Column] = {n: x(n) for n in TEXT_FIELDS}
+    fields["nu"] = F.when(absent("nu"), F.lit(0)).otherwise(x("nu_raw"))
+    fields["time"] = F.when(absent("time"), F.lit(0).cast("bigint")).otherwise(x("time_raw"))
+    fields["product"] = F.when(is_object, F.struct(x("product_name").alias("name"), x("product_category").alias("category")))
+    out = df.withColumns({event_col(n): F.when(F.col(VALID_COL), fields[n]) for n in EVENT_FIELDS})
+    scratch = [c for c in out.columns if c.startswith(("__w", "__t_", "__x_")) or c in ("__s", "__sp", "__shape")]
+    return out.drop(*scratch)
 
 
 def access_json(event_cols: dict[str, Column] | None = None) -> Column:

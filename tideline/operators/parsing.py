@@ -10,27 +10,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.functions.access_json import EVENT_FIELDS, parse_access_struct
+from tideline.functions.access_json import EVENT_FIELDS, VALID_COL, event_col, with_access_fields
 from tideline.functions.text import java_trim, split_dropping_trailing
 
-_PARSED = "__parsed"
+def classify_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Attach the validity flag and typed event fields to each access line (see access_json)."""
+    return with_access_fields(lines, line_col)
 
 
-def classify_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Attach `__parsed = struct<valid, event>` to each access line (see access_json)."""
-    return lines.withColumn(_PARSED, parse_access_struct(F.col(line_col)))
+def _rows_where(df: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
+    """Rows where `cond` holds, as `cols`, with every column computed once.
+
+    Selecting through a zero-or-one element array, rather than a filter, keeps Catalyst
+    from pushing the condition below the parse (which would run the parse twice).
+    """
+    row = F.struct(*cols)
+    return df.select(F.explode(F.when(cond, F.array(row))).alias("__row")).select("__row.*")
 
 
 def valid_events(classified: DataFrame, keep: tuple[str, ...] = ("seq", "pt")) -> DataFrame:
     """Typed event rows of the valid lines: `keep` columns, then the event fields."""
-    return classified.where(F.col(f"{_PARSED}.valid")).select(
-        *keep, *[F.col(f"{_PARSED}.event.{n}").alias(n) for n in EVENT_FIELDS]
-    )
+    cols = [F.col(c) for c in keep] + [F.col(event_col(n)).alias(n) for n in EVENT_FIELDS]
+    return _rows_where(classified, F.col(VALID_COL), cols)
 
 
 def rejected_lines(classified: DataFrame, keep: tuple[str, ...] = ("seq", "pt"), line_col: str = "line") -> DataFrame:
     """The quarantined lines: `keep` columns and the raw line."""
-    return classified.where(~F.col(f"{_PARSED}.valid")).select(*keep, line_col)
+    return _rows_where(classified, ~F.col(VALID_COL), [F.col(c) for c in (*keep, line_col)])
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq", "pt")) -> DataFrame:

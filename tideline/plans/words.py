@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.tokens import explode_tokens as _explode
 from tideline.operators.tokens import (
     count_values,
     distinct_records,
@@ -42,15 +41,15 @@ def comma_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_tokens(messages(spark, data_dir).select("value"), "value", ",")
 
 
-def explode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per comma-separated token of every distinct record, with its record id."""
     recs = messages(spark, data_dir).select("partition", "offset", "value")
-    return _explode(recs, "value", ",", with_pos=True)
+    return explode_tokens(recs, "value", ",", with_pos=True)
 
 
-def filter_not_blank(spark: SparkSession, data_dir: str) -> DataFrame:
+def non_blank_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that are not null, empty or white space only."""
-    return non_blank_tokens(explode_tokens(spark, data_dir))
+    return non_blank_tokens(token_rows(spark, data_dir))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
