@@ -9,7 +9,9 @@ data. `prefix_aggregates` computes the same running values in two levels:
 2. A summary with one row per (key, bucket) carries the totals of all earlier buckets of
    the key, with a window over the small summary table.
 
-The carried value and the in-bucket value are then combined. The bucket width comes from
+The carried value and the in-bucket value are then combined. The summary is read from
+the in-bucket window's output (each bucket's last inclusive value is its total), so both
+branches share one shuffle of the input and the input is computed once. The bucket width comes from
 the order column's range and row count, so buckets average `rows_per_bucket` rows and
 there are at most `max_buckets` of them per key; with a unique order column no bucket can
 hold more than `width` rows. For an unkeyed scan the summary has at most `max_buckets`
@@ -61,6 +63,7 @@ def prefix_aggregates(
     rows_per_bucket: int = 1 << 18,
     max_buckets: int = 1 << 18,
     width: int | None = None,
+    width_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add one running-aggregate column per entry of `aggs`.
 
@@ -68,21 +71,24 @@ def prefix_aggregates(
     Rows are ordered by the numeric `order_col` within `partition_by`. With `inclusive`
     the current row counts; otherwise only rows strictly before it do (null when none).
     `order_col` should be unique within a partition for `inclusive=False` to be exact.
+    The bucket width is sized from `width_from` (a cheaper frame whose `order_col`
+    covers `df`'s, such as the raw table) when given, else from `df`.
     """
     if width is None:
-        width = bucket_width(df, order_col, rows_per_bucket, max_buckets)
+        width = bucket_width(width_from if width_from is not None else df, order_col, rows_per_bucket, max_buckets)
     keyed = bool(partition_by)
     key = F.struct(*[F.col(c) for c in partition_by]) if keyed else F.lit(0)
     base = df.withColumn(KEY, key).withColumn(BUCKET, F.floor(F.col(order_col) / F.lit(width)).cast("long"))
 
-    frame_end = Window.currentRow if inclusive else -1
-    w_in = Window.partitionBy(KEY, BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
-    detail = base
-    for name, (kind, col) in aggs.items():
-        detail = detail.withColumn(f"__in_{name}", _WITHIN[kind](col).over(w_in))
+    by_bucket = Window.partitionBy(KEY, BUCKET).orderBy(order_col)
+    w_inc = by_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    w_before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    detail = base.withColumns({f"__inc_{name}": _WITHIN[kind](col).over(w_inc) for name, (kind, col) in aggs.items()})
+    if not inclusive:
+        detail = detail.withColumns({f"__in_{name}": _WITHIN[kind](col).over(w_before) for name, (kind, col) in aggs.items()})
 
-    summary = base.groupBy(KEY, BUCKET).agg(
-        *[_WITHIN[kind](col).alias(f"__tot_{name}") for name, (kind, col) in aggs.items()]
+    summary = detail.groupBy(KEY, BUCKET).agg(
+        *[F.max_by(F.col(f"__inc_{name}"), F.col(order_col)).alias(f"__tot_{name}") for name in aggs]
     )
     w_carry = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
@@ -91,9 +97,10 @@ def prefix_aggregates(
     if not keyed:
         # At most max_buckets rows by construction of the width.
         summary = F.broadcast(summary)
-    joined = detail.join(summary, on=[KEY, BUCKET], how="left")
-    out = joined
-    for name, (kind, _) in aggs.items():
-        out = out.withColumn(name, _combine(kind, F.col(f"__carry_{name}"), F.col(f"__in_{name}")))
-    drop = [KEY, BUCKET] + [c for c in out.columns if c.startswith(("__in_", "__carry_"))]
+    out = detail.join(summary, on=[KEY, BUCKET], how="left")
+    prefix = "__inc_" if inclusive else "__in_"
+    out = out.withColumns(
+        {name: _combine(kind, F.col(f"__carry_{name}"), F.col(f"{prefix}{name}")) for name, (kind, _) in aggs.items()}
+    )
+    drop = [KEY, BUCKET] + [c for c in out.columns if c.startswith(("__inc_", "__in_", "__carry_"))]
     return out.drop(*drop)
