@@ -64,6 +64,7 @@ def prefix_aggregates(
     max_buckets: int = 1 << 18,
     width: int | None = None,
     width_from: DataFrame | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add one running-aggregate column per entry of `aggs`.
 
@@ -73,7 +74,14 @@ def prefix_aggregates(
     `order_col` should be unique within a partition for `inclusive=False` to be exact.
     The bucket width is sized from `width_from` (a cheaper frame whose `order_col`
     covers `df`'s, such as the raw table) when given, else from `df`.
+
+    The scan reads `df` twice (rows and bucket summary). With `materialize`, `df` is
+    first checkpointed to the session's reliable checkpoint folder, so an expensive input
+    (a parse, or an earlier scan) is computed once and chained scans do not multiply
+    upstream work.
     """
+    if materialize:
+        df = df.checkpoint()
     if width is None:
         width = bucket_width(width_from if width_from is not None else df, order_col, rows_per_bucket, max_buckets)
     keyed = bool(partition_by)

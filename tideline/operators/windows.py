@@ -70,18 +70,23 @@ def sessions(
 
     The records are first reduced to one row per (key, time), which makes the order
     column unique; the previous time and the running session number are then two-level
-    prefix scans, so a key with most of the data is still spread over many tasks.
+    prefix scans, so a key with most of the data is still spread over many tasks. Each
+    scan checkpoints its input, so the chain computes every step once.
     """
     measures = measures or {"count": ("count", F.lit(1))}
     agg_for = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
     roll_for = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
-    points = df.groupBy(*keys, t_col).agg(*[agg_for[k](c).alias(f"__m_{n}") for n, (k, c) in measures.items()])
+    points = df.groupBy(*keys, t_col).agg(*[agg_for[k](c).alias(f"__m_{n}") for n, (k, c) in measures.items()]).checkpoint()
     width = scan_opts.pop("width", None) or bucket_width(points, t_col, scan_opts.get("rows_per_bucket", 1 << 18), scan_opts.get("max_buckets", 1 << 18))
-    with_prev = prefix_aggregates(points, t_col, {"__prev": ("max", F.col(t_col))}, partition_by=keys, inclusive=False, width=width)
+    with_prev = prefix_aggregates(
+        points, t_col, {"__prev": ("max", F.col(t_col))}, partition_by=keys, inclusive=False, width=width
+    )
     starts = with_prev.withColumn(
         "__start", F.when(F.col("__prev").isNull() | (F.col(t_col) - F.col("__prev") > F.lit(gap)), 1).otherwise(0)
     )
-    numbered = prefix_aggregates(starts, t_col, {"__sid": ("sum", F.col("__start"))}, partition_by=keys, inclusive=True, width=width)
+    numbered = prefix_aggregates(
+        starts, t_col, {"__sid": ("sum", F.col("__start"))}, partition_by=keys, inclusive=True, width=width, materialize=True
+    )
     return numbered.groupBy(*keys, "__sid").agg(
         F.min(t_col).alias("session_start_t"),
         F.max(t_col).alias("session_last_t"),

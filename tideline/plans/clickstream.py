@@ -241,6 +241,7 @@ def _product_events_with_lateness(spark: SparkSession, data_dir: str, **scan_opt
         F.col("product.name").alias("product"),
     )
     scan_opts.setdefault("width_from", read_table(spark, data_dir, "access_log"))
+    scan_opts.setdefault("materialize", True)
     return with_max_seen(prod, "time", "max_seen_time", **scan_opts)
 
 
