@@ -19,6 +19,9 @@ CASES = [
     (clickstream.new_devices, C.NEW_DEVICES_SQL),
     (clickstream.device_registry_sink, C.DEVICE_REGISTRY_SINK_SQL),
     (clickstream.startup_events, C.STARTUP_EVENTS_SQL),
+    (clickstream.launch_counts_all, C.LAUNCH_COUNTS_ALL_SQL),
+    (clickstream.hash_sink_composite, C.HASH_SINK_COMPOSITE_SQL),
+    (clickstream.enrich_remote_lookup, C.ENRICH_REMOTE_LOOKUP_SQL),
     (clickstream.product_events, C.PRODUCT_EVENTS_SQL),
     (clickstream.project_dimensions, C.PROJECT_DIMENSIONS_SQL),
     (clickstream.enrich_province, C.ENRICH_PROVINCE_SQL),

@@ -129,3 +129,32 @@ ENRICH_PROVINCE_SQL = (
 
 # A stream job's final result equals its batch job's over the whole table.
 TEXT_FILE_STREAM_SQL = "SELECT line FROM access_log"
+
+
+def _field_sql(cols: list[str]) -> str:
+    return " || '_' || ".join(f"coalesce(CAST({c} AS VARCHAR), 'null')" for c in cols)
+
+
+def _hash_sql(name: str, counts_sql: str, cols: list[str]) -> str:
+    return f"SELECT '{name}' AS hash, {_field_sql(cols)} AS field, CAST(count AS VARCHAR) AS value FROM ({counts_sql})"
+
+
+# The four dated launch hashes of 2026-03-02, as one table of (hash, field, value).
+LAUNCH_COUNTS_ALL_SQL = " UNION ALL ".join(
+    [
+        _hash_sql("access-user-os-2026-3-2", STARTUPS_BY_OS_SQL, ["os", "nu"]),
+        _hash_sql("access-user-version-2026-3-2", STARTUPS_BY_VERSION_SQL, ["version", "nu"]),
+        _hash_sql("access-user-province-2026-3-2", STARTUPS_BY_PROVINCE_SQL, ["province", "nu"]),
+        _hash_sql("access-user-province-channel-2026-3-2", STARTUPS_BY_PROVINCE_CHANNEL_SQL, ["province", "channel", "nu"]),
+    ]
+)
+
+HASH_SINK_COMPOSITE_SQL = (
+    f"SELECT 'access-user-province-channel-2026-3-2' AS key, {_field_sql(['province', 'channel', 'nu'])} AS field, "
+    f"CAST(count AS VARCHAR) AS value, province, channel, nu FROM ({STARTUPS_BY_PROVINCE_CHANNEL_SQL})"
+)
+
+# Replies of the lookup table for the distinct non-blank client addresses of valid events.
+ENRICH_REMOTE_LOOKUP_SQL = (
+    f"{_EV} SELECT i.* FROM ip_info i WHERE i.ip IN (SELECT ip FROM ev WHERE {_NOT_BLANK_IP})"
+)
