@@ -28,9 +28,16 @@ def _rows_where(df: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
     return df.select(F.explode(F.when(cond, F.array(row))).alias("__row")).select("__row.*")
 
 
-def valid_events(classified: DataFrame, keep: tuple[str, ...] = ("seq", "pt")) -> DataFrame:
-    """Typed event rows of the valid lines: `keep` columns, then the event fields."""
-    cols = [F.col(c) for c in keep] + [F.col(event_col(n)).alias(n) for n in EVENT_FIELDS]
+def valid_events(
+    classified: DataFrame, keep: tuple[str, ...] = ("seq", "pt"), fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Typed event rows of the valid lines: `keep` columns, then the event fields.
+
+    With `fields`, only those event fields are extracted (validity still checks every
+    field), which saves work for jobs that read a few of them.
+    """
+    wanted = [n for n in EVENT_FIELDS if fields is None or n in fields]
+    cols = [F.col(c) for c in keep] + [F.col(event_col(n)).alias(n) for n in wanted]
     return _rows_where(classified, F.col(VALID_COL), cols)
 
 
@@ -39,9 +46,11 @@ def rejected_lines(classified: DataFrame, keep: tuple[str, ...] = ("seq", "pt"),
     return _rows_where(classified, ~F.col(VALID_COL), [F.col(c) for c in (*keep, line_col)])
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq", "pt")) -> DataFrame:
+def parse_access_log(
+    lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq", "pt"), fields: tuple[str, ...] | None = None
+) -> DataFrame:
     """Valid app events of an access-line table, one row per valid line."""
-    return valid_events(classify_access_lines(lines, line_col), keep)
+    return valid_events(classify_access_lines(lines, line_col), keep, fields)
 
 
 def _fail_unless(ok: Column, message: str) -> Column:

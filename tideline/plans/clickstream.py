@@ -47,9 +47,9 @@ PRODUCT_SLIDE_MS = 30 * 1000
 PRODUCT_DELAY_MS = 20 * 1000
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid typed app events of the data folder's access log."""
-    return _parse(read_table(spark, data_dir, "access_log"))
+def events(spark: SparkSession, data_dir: str, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Valid typed app events of the data folder's access log (only `fields`, if given)."""
+    return _parse(read_table(spark, data_dir, "access_log"), fields=fields)
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def product_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launch as its grouping fields (os, nu) and a count of one, ready to be summed."""
-    return startup_events(spark, data_dir).select("seq", "os", "nu", F.lit(1).cast("long").alias("one"))
+    return L.startup_events(events(spark, data_dir, ("event", "os", "nu"))).select("seq", "os", "nu", F.lit(1).cast("long").alias("one"))
 
 
 def enrich_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def enrich_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A many-to-one equi-join on ip; the lookup side is broadcast behind a row-count check.
     """
-    launches = L.startup_events(events(spark, data_dir), require_ip=True).select("seq", "ip", "channel", "nu")
+    launches = L.startup_events(events(spark, data_dir, ("event", "ip", "channel", "nu")), require_ip=True).select("seq", "ip", "channel", "nu")
     return launches.join(sized_broadcast(province_dim(_lookup(spark, data_dir))), on="ip", how="inner").select(
         "seq", "ip", "province", "channel", "nu"
     )
@@ -85,12 +85,12 @@ def enrich_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def startups_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """App launches per (os, nu): counts events, not users."""
-    return L.count_by(L.startup_events(events(spark, data_dir)), ["os", "nu"])
+    return L.count_by(L.startup_events(events(spark, data_dir, ("event", "os", "nu"))), ["os", "nu"])
 
 
 def startups_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """App launches per (version, nu)."""
-    return L.count_by(L.startup_events(events(spark, data_dir)), ["version", "nu"])
+    return L.count_by(L.startup_events(events(spark, data_dir, ("event", "version", "nu"))), ["version", "nu"])
 
 
 def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +99,13 @@ def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def startups_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """App launches per (province, nu), the province resolved from the client address."""
-    launches = L.startup_events(events(spark, data_dir), require_ip=True)
+    launches = L.startup_events(events(spark, data_dir, ("event", "ip", "nu")), require_ip=True)
     return launches_by_province(launches, _lookup(spark, data_dir), ["nu"]).select("province", "nu", "count")
 
 
 def startups_by_province_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """App launches per (province, channel, nu)."""
-    launches = L.startup_events(events(spark, data_dir), require_ip=True)
+    launches = L.startup_events(events(spark, data_dir, ("event", "ip", "channel", "nu")), require_ip=True)
     return launches_by_province(launches, _lookup(spark, data_dir), ["channel", "nu"]).select(
         "province", "channel", "nu", "count"
     )
@@ -113,7 +113,7 @@ def startups_by_province_channel(spark: SparkSession, data_dir: str) -> DataFram
 
 def startups_by_province_channel_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches per (province, nu) labelled with the channel of the group's first launch."""
-    launches = L.startup_events(events(spark, data_dir), require_ip=True)
+    launches = L.startup_events(events(spark, data_dir, ("event", "ip", "channel", "nu")), require_ip=True)
     dim = sized_broadcast(province_dim(_lookup(spark, data_dir)))
     matched = launches.select("seq", "ip", "channel", "nu").join(dim, on="ip", how="inner")
     return L.literal_channel_counts(matched)
@@ -179,7 +179,7 @@ def launch_counts_all(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_D
     GROUPING SETS aggregate. Province groupings count only launches with a non-blank,
     resolved address.
     """
-    launches = L.startup_events(events(spark, data_dir))
+    launches = L.startup_events(events(spark, data_dir, ("event", "os", "version", "ip", "channel", "nu")))
     pre = launches.groupBy("os", "version", "ip", "channel", "nu").agg(F.count(F.lit(1)).alias("n"))
     dim = sized_broadcast(province_dim(_lookup(spark, data_dir)))
     enriched = pre.join(dim, on="ip", how="left").withColumn(
@@ -227,13 +227,13 @@ def enrich_remote_lookup(spark: SparkSession, data_dir: str, on_error: str = "dr
     remote geolocation service; any resolver factory can be passed to
     `tideline.operators.enrich.resolve_addresses`.
     """
-    addresses = events(spark, data_dir).select("ip")
+    addresses = events(spark, data_dir, ("ip",)).select("ip")
     resolver = file_resolver_factory(table_path(data_dir, "ip_info"))
     return resolve_addresses(addresses, resolver, on_error=on_error)
 
 
 def _product_events_with_lateness(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
-    prod = L.product_events(events(spark, data_dir)).select(
+    prod = L.product_events(events(spark, data_dir, ("event", "product", "time"))).select(
         "seq",
         "time",
         "event",

@@ -39,7 +39,7 @@ def launch_counts(lines: DataFrame, dims: Sequence[str], lookup: DataFrame | Non
     The lookup join is a stream-static join: every micro-batch is joined to the
     province table (broadcast behind a row-count check) as it stands.
     """
-    ev = valid_events(classify_access_lines(lines))
+    ev = valid_events(classify_access_lines(lines), fields=tuple({"event", "ip", *dims}))
     launches = L.startup_events(ev, require_ip=lookup is not None)
     if lookup is not None:
         launches = launches.join(sized_broadcast(province_dim(lookup)), on="ip", how="inner")
