@@ -36,6 +36,12 @@ EDGE_LINES = [
     '{"product":{"name":1}}',
     '{"product":null,"os":null}',
     '{"OS":"iOS"}',
+    '{"os":"\\u0001"}',
+    '{"os":"x"},"\\u0001"]',
+    '{"os":"x"},"\\u0001"] junk',
+    '{"os":"x"},"\\u0001"',
+    '{"os":"x"}] ,"\\u0001"',
+    '{"os":"x"},"\\u0002"]',
     '[{"os":"iOS"}]',
     '"x"',
     "",

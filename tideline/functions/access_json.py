@@ -101,6 +101,25 @@ def _single_object(line: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}") & _brackets_single(line)
 
 
+# The sentinel appended after the line, as JSON text and as its parsed value, and the only
+# way a line can spell it.
+_SENTINEL_JSON = ',"\\u0001"]'
+_SENTINEL = "\x01"
+_SENTINEL_ESCAPE = "\\u0001"
+
+
+def _wrapped_twice(line: Column) -> Column:
+    """Exact: nothing but white space follows the line's first JSON value.
+
+    Wrapped as `[line]` the parse must hold exactly one element, and wrapped as
+    `{"k":line}` it must succeed: trailing text would have to start with ',' (a second
+    element) or with both ']' and '}' to close both wrappers, which it cannot.
+    """
+    w1 = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    w2 = F.try_parse_json(F.concat(F.lit('{"k":'), line, F.lit("}")))
+    return w1.isNotNull() & w2.isNotNull() & F.variant_get(w1, "$[1]", "variant").isNull()
+
+
 _TOP = [*TEXT_FIELDS, "nu", "time", "product"]
 _TOP_STRUCT = "struct<" + ", ".join(f"`{n}`: variant" for n in _TOP) + ">"
 _PRODUCT_STRUCT = "struct<`name`: variant, `category`: variant>"
@@ -116,30 +135,26 @@ def with_access_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add `__valid` and one `__e_<field>` column per event field, parsed from `line_col`.
 
     A variant parse reads the first JSON value and ignores what follows, so the line is
-    parsed twice, wrapped: as `[line]`, which must hold exactly one element, and as
-    `{"k":line}`. Trailing text would have to start with ',' (a second element), or with
-    both ']' and '}' to close both wrappers, which it cannot; so both parses succeeding
-    means nothing trails the object. The object's known fields are read in one cast to a
-    struct of variants, and each field's JSON type once. Work is staged in projections
-    so each piece is computed once per line. Event columns are null on invalid lines.
+    parsed wrapped as `[line,"\\u0001"]`, which must give exactly two elements, the second
+    the sentinel U+0001. Text trailing the object would close the array early (no second
+    element), add elements (a third), or break the parse, unless it spells the sentinel
+    itself, which JSON can only do with the escape `\\u0001`; the rare lines holding that
+    escape take the exact check of `_wrapped_twice`. The object's known fields are read
+    in one cast to a struct of variants, and each field's JSON type once. Work is staged
+    in projections so each piece is computed once per line. Event columns are null on
+    invalid lines.
     """
     line = F.col(line_col)
     trimmed = F.btrim(line, F.lit(_JSON_WS_CHARS))
-    df = df.withColumns(
-        {
-            "__w1": F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))),
-            "__w2": F.try_parse_json(F.concat(F.lit('{"k":'), line, F.lit("}"))),
-        }
-    )
-    shape = (
-        trimmed.startswith("{")
-        & F.col("__w1").isNotNull()
-        & F.col("__w2").isNotNull()
-        & F.variant_get(F.col("__w1"), "$[1]", "variant").isNull()
-    )
-    df = df.withColumns(
-        {"__shape": F.coalesce(shape, F.lit(False)), "__s": F.try_variant_get(F.col("__w1"), "$[0]", _TOP_STRUCT)}
+    df = df.withColumn("__w", F.try_parse_json(F.concat(F.lit("["), line, F.lit(_SENTINEL_JSON))))
+    w = F.col("__w")
+    quick = (
+        w.isNotNull()
+        & (F.variant_get(w, "$[1]", "string") == F.lit(_SENTINEL))
+        & F.variant_get(w, "$[2]", "variant").isNull()
     )
+    shape = trimmed.startswith("{") & F.when(~line.contains(_SENTINEL_ESCAPE), quick).otherwise(_wrapped_twice(line))
+    df = df.withColumns({"__shape": F.coalesce(shape, F.lit(False)), "__s": F.try_variant_get(w, "$[0]", _TOP_STRUCT)})
     df = df.withColumn("__sp", F.try_variant_get(F.col("__s.product"), "$", _PRODUCT_STRUCT))
     subs = {n: F.col(f"__s.{n}") for n in _TOP}
     subs["product_name"] = F.col("__sp.name")
@@ -190,7 +205,7 @@ def with_access_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     fields["time"] = F.when(absent("time"), F.lit(0).cast("bigint")).otherwise(x("time_raw"))
     fields["product"] = F.when(is_object, F.struct(x("product_name").alias("name"), x("product_category").alias("category")))
     out = df.withColumns({event_col(n): F.when(F.col(VALID_COL), fields[n]) for n in EVENT_FIELDS})
-    scratch = [c for c in out.columns if c.startswith(("__w", "__t_", "__x_")) or c in ("__s", "__sp", "__shape")]
+    scratch = [c for c in out.columns if c.startswith(("__t_", "__x_")) or c in ("__w", "__s", "__sp", "__shape")]
     return out.drop(*scratch)
 
 
