@@ -42,6 +42,9 @@ EDGE_LINES = [
     '{"os":"x"},"\\u0001"',
     '{"os":"x"}] ,"\\u0001"',
     '{"os":"x"},"\\u0002"]',
+    '{"os":"x"},{"b":[1]}',
+    '{"os":"x"},[1,{"c":null}]',
+    '{"os":"x"},true',
     '[{"os":"iOS"}]',
     '"x"',
     "",

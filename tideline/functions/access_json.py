@@ -150,7 +150,7 @@ def with_access_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     w = F.col("__w")
     quick = (
         w.isNotNull()
-        & (F.variant_get(w, "$[1]", "string") == F.lit(_SENTINEL))
+        & (F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL))
         & F.variant_get(w, "$[2]", "variant").isNull()
     )
     shape = trimmed.startswith("{") & F.when(~line.contains(_SENTINEL_ESCAPE), quick).otherwise(_wrapped_twice(line))
