@@ -96,7 +96,10 @@ def file_resolver_factory(path: str) -> Callable[[], Resolver]:
     """Resolver factory answering from a Parquet file of replies, such as an offline geo database.
 
     Each task loads the file itself (executor side); an address without a reply is a
-    failed lookup.
+    failed lookup. It stands in for a remote service and holds the whole reply table in
+    each task, so it suits reply tables that fit in a task's memory; a large table is
+    better joined to the addresses (`enrich_counts`, which broadcasts only behind a
+    row-count check and otherwise shuffles).
     """
 
     def make():
