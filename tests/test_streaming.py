@@ -110,3 +110,36 @@ def test_top_products_stream_equals_batch(spark, tmp_path):
     job.flush(spark)
     got = sorted(tuple(r) for r in job.results(spark).select(*clickstream.top_products(spark, data_dir).columns).collect())
     assert got == want
+
+
+def test_replayed_batches_leave_sinks_unchanged(spark, tmp_path):
+    from tideline.streaming.sinks import AppendLog, KeyedUpdates
+
+    table = KeyedUpdates(str(tmp_path / "keyed"), ["word"])
+    log = AppendLog(str(tmp_path / "log"))
+    b0 = spark.createDataFrame([("a", 1), ("b", 2)], "word string, count long")
+    b1 = spark.createDataFrame([("a", 5), (None, 1)], "word string, count long")
+    for batch_id, batch in ((0, b0), (1, b1), (1, b1)):
+        table.write(batch, batch_id)
+        log.write(batch, batch_id)
+    assert sorted(table.read(spark).collect(), key=repr) == sorted([("a", 5), ("b", 2), (None, 1)], key=repr)
+    assert sorted(map(tuple, log.read(spark).collect()), key=repr) == sorted([("a", 1), ("b", 2), ("a", 5), (None, 1)], key=repr)
+
+
+def test_replayed_top_n_batch_is_idempotent(spark, tmp_path):
+    # Made-up product events; batch 1 is processed twice, as after a failed commit.
+    times = [0, 40_000, 400_000, 30_000, 700_000, 20_000]
+    lines = [_line(event="view", product={"name": f"p{i % 2}", "category": "c"}, time=t) for i, t in enumerate(times)]
+    rows = [(i, T0, line) for i, line in enumerate(lines)]
+    batches = [spark.createDataFrame(rows[:3], ACCESS_SCHEMA), spark.createDataFrame(rows[3:], ACCESS_SCHEMA)]
+
+    def run(root, replay):
+        job = ST.SlidingTopN(root)
+        job.process(batches[0], 0)
+        job.process(batches[1], 1)
+        if replay:
+            job.process(batches[1], 1)
+        job.flush(spark)
+        return sorted(tuple(r) for r in job.results(spark).collect())
+
+    assert run(str(tmp_path / "once"), False) == run(str(tmp_path / "twice"), True)
