@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import xxhash
@@ -46,7 +48,7 @@ def _family_words(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"family": family, "words": [list(set(w)) for w in words]})
 
 
-@dataclass(frozen=True)
+@dataclass
 class Classifier:
     """Log-odds that a text is poor (from its shape) and toxic (from words learned from labels)."""
 
@@ -56,15 +58,29 @@ class Classifier:
     words: dict[str, float]
     toxic_base: float
 
+    @cached_property
+    def _finder(self) -> ahocorasick.Automaton:
+        finder = ahocorasick.Automaton()
+        for w in self.words:
+            finder.add_word(w, w)
+        finder.make_automaton()
+        return finder
+
+    def _told(self, text: bytes | None) -> set[str]:
+        """The telling words that stand in a text as whole words."""
+        if not text or not self.words:
+            return set()
+        line = f" {text.decode('utf-8', 'replace').lower()} "
+        return {w for end, w in self._finder.iter(line) if not (line[end + 1].isalpha() or line[end - len(w)].isalpha())}
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "_finder"}
+
     def evidence(self, texts: pd.Series) -> pd.DataFrame:
         x = np.array([shape_features(t) for t in texts], dtype=float).reshape(-1, len(self.mean))
         z = (x - self.mean) / self.scale
         poor = np.c_[np.ones(len(z)), z, z**2] @ self.weights
-        known = self.words.keys()
-        toxic = [
-            self.toxic_base + sum(self.words[w] for w in known & set(text_words(t)))
-            for t in texts
-        ]
+        toxic = [self.toxic_base + sum(self.words[w] for w in self._told(t)) for t in texts]
         return pd.DataFrame({"poor": np.clip(poor, -12, 12), "toxic": np.clip(toxic, -12, 12)})
 
 
