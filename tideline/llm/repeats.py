@@ -5,7 +5,10 @@ start would move many times the corpus between machines, so starts are compared
 anchors: each window of `width` bytes is filed under the one of its `GRAM`-byte strings with the
 smallest hash. Equal windows have equal anchors at equal places, so a window whose anchor occurs
 once is unique. Neighbouring windows mostly share an anchor and are compared at one stroke, as a
-stretch; only where stretches with one anchor differ are their windows compared one by one.
+stretch. Where stretches with one anchor differ, they are compared in blocks of `BLOCK` window
+starts, and blocks that differ window by window. At each step the part that all windows have in
+common (the core) tells which ones can be repeated at all, and the part that they cover together
+(the whole) tells which ones are repeated for sure.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 GRAM = 100
+BLOCK = 16
 #: Rows of per-document findings that are broadcast to the texts at most; beyond it they are joined by key.
 BROADCAST_ROWS = 500_000
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -70,8 +74,8 @@ def _window_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def stretches(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of window starts with one anchor: hash of the anchor, hash of the stretch, first and last start."""
+def stretches(text: bytes, width: int) -> tuple[np.ndarray, ...]:
+    """Runs of window starts with one anchor: its hash, the stretch's hash, first and last start, its place."""
     roll = Rolling(text)
     grams = roll.of(slice(0, len(text) - GRAM + 1), slice(GRAM, len(text) + 1))
     ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
@@ -80,7 +84,7 @@ def stretches(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     last = np.r_[first[1:], len(anchor)] - 1
     at = anchor[first]
     whole = roll.of(first, last + width) + (at - first).astype(np.uint64) * MIX
-    return grams[at].view(np.int64), whole.view(np.int64), first, last
+    return grams[at].view(np.int64), whole.view(np.int64), first, last, at
 
 
 def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -95,7 +99,7 @@ def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _anchored(width: int):
-    @pandas_udf("struct<parts:array<struct<gram:long,whole:long,first:int,last:int,times:int>>,runs:array<struct<s:int,e:int>>>")
+    @pandas_udf("struct<parts:array<struct<core:long,whole:long,first:int,last:int,at:int,times:int>>,runs:array<struct<s:int,e:int>>>")
     def anchored(texts: pd.Series) -> pd.DataFrame:
         parts, runs = [], []
         for text in texts:
@@ -103,9 +107,9 @@ def _anchored(width: int):
                 parts.append([])
                 runs.append([])
                 continue
-            gram, whole, first, last = stretches(text, width)
+            core, whole, first, last, at = stretches(text, width)
             _, one, back, times = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
-            parts.append(list(zip(gram[one].tolist(), whole[one].tolist(), first[one].tolist(), last[one].tolist(), times.tolist())))
+            parts.append(list(zip(*[c[one].tolist() for c in (core, whole, first, last, at)], times.tolist())))
             again = np.flatnonzero(times[back] > 1)
             runs.append(merged(list(zip(first[again].tolist(), last[again].tolist()))))
         return pd.DataFrame({"parts": parts, "runs": runs})
@@ -113,20 +117,42 @@ def _anchored(width: int):
     return anchored
 
 
-def _windows(width: int):
-    @pandas_udf("array<struct<key:long,start:int,open:boolean>>")
-    def windows(texts: pd.Series, asked: pd.Series) -> pd.Series:
+def _finer(width: int, block: int):
+    """Cut asked parts of a text into blocks of window starts, counted back from the anchor."""
+
+    @pandas_udf("array<struct<core:long,whole:long,first:int,last:int,at:int,times:int>>")
+    def finer(texts: pd.Series, asked: pd.Series) -> pd.Series:
         out = []
         for text, parts in zip(texts, asked):
-            roll, found = Rolling(text), []
-            for part in parts:
-                p = np.arange(part["first"], part["last"] + 1)
-                keys = roll.of(p, p + width).view(np.int64)
-                found += [(k, s, part["open"]) for k, s in zip(keys.tolist(), p.tolist())]
-            out.append(found)
+            roll = Rolling(text)
+            spans = [(p["at"] - np.arange((p["at"] - p["last"]) // block, (p["at"] - p["first"]) // block + 1) * block, p["at"]) for p in parts]
+            last = np.concatenate([x for x, _ in spans])
+            at = np.concatenate([np.full(len(x), a) for x, a in spans])
+            first = last - block + 1
+            core = roll.of(last, first + width)
+            inside = (first >= 0) & (last + width <= len(text))
+            whole = roll.of(np.where(inside, first, 0), np.where(inside, last + width, 0))
+            # A block that reaches over the text's edge has no equal; it is looked at window by window.
+            whole = np.where(inside, whole, _mixed(roll.sums[-1] + last.astype(np.uint64) * MIX))
+            first, last = np.maximum(first, 0), np.minimum(last, len(text) - width)
+            out.append(list(zip(core.view(np.int64).tolist(), whole.view(np.int64).tolist(), first.tolist(), last.tolist(), at.tolist(), [1] * len(at))))
         return pd.Series(out)
 
-    return windows
+    return finer
+
+
+def _settled(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs of repeated window starts among parts, and per text the parts that a finer look must settle.
+
+    One part stands for all with the same whole, so a passage with many copies is looked at once
+    for each different surrounding.
+    """
+    wholes = parts.groupBy("core", "whole").agg(F.sum("times").alias("times"), F.min(F.struct("row_key", "first", "last", "at")).alias("one"))
+    cores = wholes.groupBy("core").agg(F.sum("times").alias("all_times"), F.count("*").alias("kinds")).where("all_times > 1").drop("all_times")
+    shared = wholes.join(cores, "core").select("core", "whole", "times", "kinds", "one").checkpoint()
+    same = parts.join(shared.where("times > 1").select("core", "whole"), ["core", "whole"]).select("row_key", F.col("first").alias("s"), F.col("last").alias("e"))
+    asked = shared.where("kinds > 1").select("one.*").groupBy("row_key").agg(F.collect_list(F.struct("first", "last", "at")).alias("parts"))
+    return same, asked
 
 
 def _cleaned(width: int):
@@ -166,19 +192,16 @@ def remove_repeats(docs: DataFrame, width: int = 400, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), text.alias("t")).withColumn("row_key", F.xxhash64("id", "t"))
     anchors = texts.where(F.length("t") >= width).select("row_key", _anchored(width)(F.col("t")).alias("a")).select("row_key", "a.*").checkpoint()
 
-    parts = anchors.select("row_key", F.inline("parts"))
-    wholes = parts.groupBy("gram", "whole").agg(F.sum("times").alias("times"), F.min(F.struct("row_key", "first", "last")).alias("one"))
-    grams = wholes.groupBy("gram").agg(F.sum("times").alias("all_times"), F.count("*").alias("kinds")).where("all_times > 1")
-    shared = wholes.join(grams, "gram").select("gram", "whole", "times", "kinds", "one").checkpoint()
-    same = parts.join(shared.where("times > 1").select("gram", "whole"), ["gram", "whole"]).select("row_key", F.col("first").alias("s"), F.col("last").alias("e"))
-
-    asked = shared.where("kinds > 1").select("one.*", (F.col("times") == 1).alias("open"))
-    asked = asked.groupBy("row_key").agg(F.collect_list(F.struct("first", "last", "open")).alias("parts")).checkpoint()
-    windows = _joined(texts, asked, "inner").select("row_key", F.explode(_windows(width)(F.col("t"), F.col("parts"))).alias("w")).select("row_key", "w.*").checkpoint()
-    common = windows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    single = windows.where("open").join(common, "key").select("row_key", F.col("start").alias("s"), F.col("start").alias("e"))
+    same, asked = _settled(anchors.select("row_key", F.inline("parts")))
+    runs = anchors.select("row_key", F.inline("runs")).union(same)
+    for block in (BLOCK, 1):
+        finer = _finer(width, block)(F.col("t"), F.col("parts"))
+        parts = _joined(texts, asked.checkpoint(), "inner").select("row_key", F.inline(finer))
+        # Two anchors may ask for the same place, which must count once.
+        parts = parts.groupBy("row_key", "core", "whole", "first", "last").agg(F.min("at").alias("at"), F.min("times").alias("times")).checkpoint()
+        same, asked = _settled(parts)
+        runs = runs.union(same)
 
-    runs = anchors.select("row_key", F.inline("runs")).union(same).union(single)
     join_runs = pandas_udf(lambda r: pd.Series([merged([(x["s"], x["e"]) for x in mine]) for mine in r]), "array<struct<s:int,e:int>>")
     per_row = runs.groupBy("row_key").agg(F.collect_set(F.struct("s", "e")).alias("runs")).select("row_key", join_runs("runs").alias("runs")).checkpoint()
     return _joined(texts, per_row, "left").select(F.col("id").alias(id_col), _cleaned(width)(F.col("t"), F.col("runs")).alias("c")).select(id_col, "c.*")
