@@ -6,7 +6,7 @@ import json
 import re
 
 TEXT = ["deviceType", "uid", "os", "ip", "channel", "event", "net", "device", "version"]
-DIGITS = re.compile(r"^[+-]?[0-9]+$")
+DIGITS = re.compile(r"^[+-]?[0-9]+\Z")
 
 
 class _Dup(Exception):

@@ -55,7 +55,7 @@ _JSON_WS = "[ \\t\\n\\r]"
 # unrolled, possessive form so long strings do not recurse in the regex engine.
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _depth_walk_single(brackets: Column) -> Column:
@@ -103,7 +103,7 @@ def _single_object(line: Column) -> Column:
 
 # The sentinel appended after the line, as JSON text and as its parsed value, and the only
 # way a line can spell it.
-_SENTINEL_JSON = ',"\\u0001"]'
+SENTINEL_JSON = ',"\\u0001"]'
 _SENTINEL = "\x01"
 _SENTINEL_ESCAPE = "\\u0001"
 
@@ -146,7 +146,7 @@ def with_access_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     trimmed = F.btrim(line, F.lit(_JSON_WS_CHARS))
-    df = df.withColumn("__w", F.try_parse_json(F.concat(F.lit("["), line, F.lit(_SENTINEL_JSON))))
+    df = df.withColumn("__w", F.try_parse_json(F.concat(F.lit("["), line, F.lit(SENTINEL_JSON))))
     w = F.col("__w")
     quick = (
         w.isNotNull()

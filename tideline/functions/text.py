@@ -18,17 +18,17 @@ LOW_CONTROL_CLASS = r"[\x00-\x20]"
 
 def is_blank(c: Column) -> Column:
     """True for null, empty, or white-space-only text (see WHITESPACE_CLASS)."""
-    return c.isNull() | c.rlike("^" + WHITESPACE_CLASS + "*$")
+    return c.isNull() | c.rlike("^" + WHITESPACE_CLASS + r"*\z")
 
 
 def not_blank(c: Column) -> Column:
     """Null-free negation of :func:`is_blank`, usable directly in `where`."""
-    return c.isNotNull() & ~c.rlike("^" + WHITESPACE_CLASS + "*$")
+    return c.isNotNull() & ~c.rlike("^" + WHITESPACE_CLASS + r"*\z")
 
 
 def java_trim(c: Column) -> Column:
     """Strip leading and trailing characters at or below U+0020 (tabs and controls too)."""
-    return F.regexp_replace(c, "^" + LOW_CONTROL_CLASS + "+|" + LOW_CONTROL_CLASS + "+$", "")
+    return F.regexp_replace(c, "^" + LOW_CONTROL_CLASS + "+|" + LOW_CONTROL_CLASS + r"+\z", "")
 
 
 def split_dropping_trailing(c: Column, sep: str) -> Column:
@@ -39,7 +39,7 @@ def split_dropping_trailing(c: Column, sep: str) -> Column:
     pieces are kept. A null input gives null.
     """
     q = re.escape(sep)
-    stripped = F.regexp_replace(c, "(?:" + q + ")+$", "")
+    stripped = F.regexp_replace(c, "(?:" + q + r")+\z", "")
     return (
         F.when(c.isNull(), F.lit(None))
         .when(c == "", F.array(F.lit("")))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-import concurrent.futures as cf
-from collections.abc import Callable, Sequence
+import queue
+import threading
+import time
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,6 +50,37 @@ def launches_by_province(launches: DataFrame, lookup: DataFrame, dims: Sequence[
 Resolver = Callable[[str], dict | None]
 
 
+def look_up_all(ips: Iterable[str], resolve: Resolver, limit: int, timeout_s: float) -> Iterator[tuple[str, dict | None, Exception | None]]:
+    """Yield (ip, reply, error) of each distinct address, with at most `limit` lookups running.
+
+    A lookup's time starts when the lookup does. One that runs out of time gives a TimeoutError
+    and frees its place, so addresses that hang hold up no others.
+    """
+    answers: queue.SimpleQueue = queue.SimpleQueue()
+
+    def call(ip: str) -> None:
+        try:
+            answers.put((ip, resolve(ip), None))
+        except Exception as exc:
+            answers.put((ip, None, exc))
+
+    waiting, running = deque(ips), {}
+    while waiting or running:
+        while waiting and len(running) < limit:
+            ip = waiting.popleft()
+            running[ip] = time.monotonic()
+            threading.Thread(target=call, args=(ip,), daemon=True).start()
+        oldest = next(iter(running))
+        try:
+            ip, reply, exc = answers.get(timeout=max(0.0, running[oldest] + timeout_s - time.monotonic()))
+        except queue.Empty:
+            del running[oldest]
+            yield oldest, None, TimeoutError(f"no reply within {timeout_s} s")
+            continue
+        if running.pop(ip, None) is not None:
+            yield ip, reply, exc
+
+
 def resolve_addresses(
     addresses: DataFrame,
     resolver_factory: Callable[[], Resolver],
@@ -58,36 +92,28 @@ def resolve_addresses(
     """Look up each distinct address once through a remote resolver, in parallel tasks.
 
     `resolver_factory()` runs once per task and returns `resolve(ip) -> reply dict or
-    None` (None or an exception is a failed lookup). Lookups within a task run on a
-    bounded thread pool (at most `max_in_flight` at once, `timeout_s` each). With
-    `on_error='raise'` any failed or timed-out lookup fails the job; with 'drop' the
-    address is left out. The result has the ten reply fields, one row per address.
+    None` (None or an exception is a failed lookup). At most `max_in_flight` lookups run at
+    once over all tasks, each for `timeout_s` at most. With `on_error='raise'` any failed or
+    timed-out lookup fails the job; with 'drop' the address is left out. The result has the
+    ten reply fields, one row per address.
     """
     if on_error not in ("raise", "drop"):
         raise ValueError("on_error must be 'raise' or 'drop'")
     distinct = addresses.select(F.col(ip_col).alias("ip")).where(not_blank(F.col("ip"))).distinct()
     schema = ", ".join(f"{c} string" for c in LOOKUP_FIELDS)
 
+    share = max(1, max_in_flight // addresses.sparkSession.sparkContext.defaultParallelism)
+
     def run(batches):
         resolve = resolver_factory()
-        with cf.ThreadPoolExecutor(max_workers=max(1, min(max_in_flight, 64))) as pool:
-            for pdf in batches:
-                ips = list(pdf["ip"])
-                futures = [pool.submit(resolve, ip) for ip in ips]
-                rows = []
-                for ip, fut in zip(ips, futures):
-                    try:
-                        reply = fut.result(timeout=timeout_s)
-                    except Exception as exc:
-                        if on_error == "raise":
-                            raise RuntimeError(f"address lookup failed for {ip!r}") from exc
-                        continue
-                    if reply is None:
-                        if on_error == "raise":
-                            raise RuntimeError(f"address lookup failed for {ip!r}")
-                        continue
+        for pdf in batches:
+            rows = []
+            for ip, reply, exc in look_up_all(pdf["ip"], resolve, share, timeout_s):
+                if reply is not None:
                     rows.append({c: (ip if c == "ip" else reply.get(c)) for c in LOOKUP_FIELDS})
-                yield pd.DataFrame(rows, columns=LOOKUP_FIELDS, dtype=object)
+                elif on_error == "raise":
+                    raise RuntimeError(f"address lookup failed for {ip!r}") from exc
+            yield pd.DataFrame(rows, columns=LOOKUP_FIELDS, dtype=object)
 
     return distinct.mapInPandas(run, schema)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.functions.access_json import EVENT_FIELDS, VALID_COL, event_col, with_access_fields
+from tideline.functions.access_json import EVENT_FIELDS, SENTINEL_JSON, VALID_COL, event_col, with_access_fields
 from tideline.functions.text import java_trim, split_dropping_trailing
 
 def classify_access_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -69,7 +69,7 @@ def parse_traffic_log(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     t = java_trim(F.get(pieces, 0))
     d = java_trim(F.get(pieces, 1))
     v = java_trim(F.get(pieces, 2))
-    time = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    time = F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
     traffic = v.try_cast("double")
     ok = (F.size(pieces) >= 3) & time.isNotNull() & traffic.isNotNull()
     return (
@@ -81,7 +81,7 @@ def parse_traffic_log(lines: DataFrame, line_col: str = "line", keep: tuple[str,
 
 def parse_integer_line(c: Column, what: str = "number line") -> Column:
     """A whole line as a 64-bit integer (optional leading minus, no padding); fails otherwise."""
-    n = F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint"))
+    n = F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
     return F.when(_fail_unless(n.isNotNull(), f"unparsable {what}"), n)
 
 
@@ -95,7 +95,7 @@ def parse_pair_line(c: Column, first: str, second: str, what: str) -> tuple[Colu
 def parse_timed_words(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq", "pt")) -> DataFrame:
     """`<epoch ms>,<word>` lines into (ms bigint, word string)."""
     ms_text, word = parse_pair_line(F.col(line_col), "ms_text", "word", "timed word")
-    ms = F.when(ms_text.rlike(r"^-?[0-9]+$"), ms_text.try_cast("bigint"))
+    ms = F.when(ms_text.rlike(r"^-?[0-9]+\z"), ms_text.try_cast("bigint"))
     return lines.select(*keep, F.when(_fail_unless(ms.isNotNull(), "unparsable timed word time"), ms).alias("ms"), word)
 
 
@@ -110,43 +110,37 @@ def parse_numbers(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...
     return lines.select(*keep, parse_integer_line(F.col(line_col)).alias("n"))
 
 
-BALANCE_SCHEMA = "userId bigint, type int, balance string, unitId int"
-
-
 def parse_balances(messages: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("partition", "offset", "ts")) -> DataFrame:
     """Balance JSON messages into (userId, type, balance decimal(18,2), unitId).
 
-    Absent integers read as 0 and an absent balance as null. A message that is not a JSON
-    object with these types fails the query.
+    Absent integers read as 0 and an absent balance as null. A message that is not one JSON
+    object with these types fails the query, whatever columns or rows the query goes on to use:
+    text after the object, fractions in the integer fields and numbers out of range included.
     """
-    v = F.try_parse_json(F.col(value_col))
-    user = F.try_variant_get(v, "$.userId", "bigint")
-    typ = F.try_variant_get(v, "$.type", "int")
-    bal_text = F.try_variant_get(v, "$.balance", "string")
-    unit = F.try_variant_get(v, "$.unitId", "int")
-    bal = bal_text.try_cast("decimal(18,2)")
-
-    def present(path: str) -> Column:
-        t = F.schema_of_variant(F.variant_get(v, path, "variant"))
-        return t.isNotNull() & (t != "VOID")
-
-    ok = (
-        v.isNotNull()
-        & F.schema_of_variant(v).startswith("OBJECT")
-        & (~present("$.userId") | user.isNotNull())
-        & (~present("$.type") | typ.isNotNull())
-        & (~present("$.unitId") | unit.isNotNull())
-        & (~present("$.balance") | bal.isNotNull())
-    )
-    checked = _fail_unless(ok, "unparsable balance message")
-    return messages.select(
-        *keep,
-        F.when(checked, F.coalesce(user, F.lit(0).cast("bigint"))).alias("userId"),
-        F.coalesce(typ, F.lit(0)).alias("type"),
-        bal.alias("balance"),
-        F.coalesce(unit, F.lit(0)).alias("unitId"),
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(SENTINEL_JSON)))
+    v = F.try_variant_get(both, "$[0]", "variant")
+    alone = (
+        (F.try_variant_get(both, "$[1]", "string") == "\x01")
+        & F.try_variant_get(both, "$[2]", "variant").isNull()
+        & ~F.contains(F.col(value_col), F.lit("\\u0001"))
     )
 
+    def kind(path: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")), F.lit("VOID"))
+
+    def whole(path: str, to: str) -> tuple[Column, Column]:
+        n = F.try_variant_get(v, path, to)
+        return n, (kind(path) == "VOID") | (kind(path).isin("BIGINT", "STRING") & n.isNotNull())
+
+    user, user_ok = whole("$.userId", "bigint")
+    typ, typ_ok = whole("$.type", "int")
+    unit, unit_ok = whole("$.unitId", "int")
+    bal = F.try_variant_get(v, "$.balance", "string").try_cast("decimal(18,2)")
+    ok = alone & F.schema_of_variant(v).startswith("OBJECT") & user_ok & typ_ok & unit_ok & ((kind("$.balance") == "VOID") | bal.isNotNull())
+    zero = F.lit(0)
+    cols = [F.coalesce(user, zero.cast("bigint")).alias("userId"), F.coalesce(typ, zero).alias("type"), bal.alias("balance"), F.coalesce(unit, zero).alias("unitId")]
+    return _rows_where(messages, _fail_unless(ok, "unparsable balance message"), [*map(F.col, keep), *cols])
+
 
 LEDGER_COLUMNS = ["aid", "aType", "jType", "cAmount", "dAmount", "seq", "bal", "unitId"]
 
@@ -158,8 +152,8 @@ def parse_csv_lines(lines: DataFrame, columns: list[str], line_col: str = "line"
     inside it stands for one quote. An empty unquoted field is null; nothing is trimmed.
     Empty lines give no row. Header lines must be removed by the caller.
     """
-    field = r'("(?:[^"]|"")*"|[^,]*)'
-    pattern = "^" + ",".join([field] * len(columns)) + "$"
+    field = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+    pattern = "^" + ",".join([field] * len(columns)) + r"\z"
     nonempty = lines.where(F.col(line_col) != "")
     out = []
     for i, name in enumerate(columns, start=1):

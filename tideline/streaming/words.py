@@ -18,19 +18,18 @@ from tideline.streaming.sinks import KeyedUpdates, keyed_batch_writer
 RESUMABLE_TRIGGER = {"processingTime": "1 second"}
 
 
-def token_totals(messages: DataFrame, blank_filter: bool = True, replay_horizon: str = "1 hour") -> DataFrame:
+def token_totals(messages: DataFrame, blank_filter: bool = True, replay_horizon: str | None = None) -> DataFrame:
     """Running comma-token totals of a stream of topic records (partition, offset, ts, value).
 
-    A replayed copy of a record (same partition and offset, hence same ts) counts once:
-    record ids are deduplicated in state that expires `replay_horizon` behind the newest
-    record time, which bounds the state by the replay horizon instead of the whole topic.
-    Null values are skipped.
+    A replayed copy of a record (same partition and offset, hence same ts) counts once, and
+    no record is dropped for being late: the ids of all records seen are kept in the state
+    store. Give a `replay_horizon` ("1 day") only where records never arrive later than that
+    behind the newest one; ids then expire, and later records are dropped. Null values are
+    skipped.
     """
-    recs = (
-        messages.withWatermark("ts", replay_horizon)
-        .dropDuplicates(["partition", "offset", "ts"])
-        .where(F.col("value").isNotNull())
-    )
+    ids = ["partition", "offset", "ts"] if replay_horizon else ["partition", "offset"]
+    seen = messages.withWatermark("ts", replay_horizon) if replay_horizon else messages
+    recs = seen.dropDuplicates(ids).where(F.col("value").isNotNull())
     toks = explode_tokens(recs.select("value"), "value", ",")
     if blank_filter:
         toks = non_blank_tokens(toks)
@@ -43,7 +42,7 @@ def run_token_totals(
     checkpoint: str,
     blank_filter: bool = True,
     trigger: dict | None = None,
-    replay_horizon: str = "1 hour",
+    replay_horizon: str | None = None,
 ):
     """Start the running count, writing absolute totals per batch; returns (query, table)."""
     table = KeyedUpdates(table_path, ["word"])
