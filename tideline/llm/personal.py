@@ -24,7 +24,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NUMBER = re.compile(r"(?<![0-9])[0-9(][\x20().0-9-]*[0-9]")
+NUMBER = re.compile(r"(?<![0-9])\(?[0-9](?:[\x20().-]*+[0-9])*+")
+NAME = re.compile(r"(?<![\w.%+-])[\w.%+-]++(?!@)")
 NOT_DIGIT = re.compile(r"[^0-9]")
 
 
@@ -51,7 +52,7 @@ def passes_luhn(digits: str) -> bool:
 def pattern_spans(text: str) -> list[Span]:
     """Addresses, IP numbers, card and phone numbers that their patterns find, by kind, then start."""
     found = list(_emails(text))
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16:
             digits = NOT_DIGIT.sub("", m[0])
@@ -81,21 +82,17 @@ def marginals(unary: np.ndarray, edges: list[tuple[int, int, float]], rounds: in
     An edge (i, j, w) favours equal labels by `w` in log-odds. Messages are damped, so that
     loops settle.
     """
-    labels = unary.shape[1]
-    both = [(i, j, w) for i, j, w in edges] + [(j, i, w) for i, j, w in edges]
-    flip = {e: (e + len(edges)) % len(both) for e in range(len(both))} if edges else {}
-    sent = np.zeros((len(both), labels))
+    ends = np.array([e[:2] for e in edges], dtype=int).reshape(-1, 2)
+    source, target = np.r_[ends[:, 0], ends[:, 1]], np.r_[ends[:, 1], ends[:, 0]]
+    weight = np.tile([e[2] for e in edges], 2)[:, None]
+    sent, belief = np.zeros((len(source), unary.shape[1])), unary
     for _ in range(rounds):
+        # An edge's reverse stands half the table away; what it said is not sent back.
+        out = belief[source] - np.roll(sent, len(edges), axis=0)
+        new = np.logaddexp(out + weight, np.logaddexp.reduce(out, axis=1, keepdims=True))
+        sent = (sent + new - new.max(1, keepdims=True)) / 2
         belief = unary.copy()
-        for e, (_, j, _) in enumerate(both):
-            belief[j] += sent[e]
-        for e, (i, _, w) in enumerate(both):
-            out = belief[i] - sent[flip[e]]
-            new = np.logaddexp(out + w, np.logaddexp.reduce(out))
-            sent[e] = 0.5 * sent[e] + 0.5 * (new - new.max())
-    belief = unary.copy()
-    for e, (_, j, _) in enumerate(both):
-        belief[j] += sent[e]
+        np.add.at(belief, target, sent)
     p = np.exp(belief - belief.max(1, keepdims=True))
     return p / p.sum(1, keepdims=True)
 
@@ -113,32 +110,34 @@ def consistent_spans(text: str, base: list[Span], field: Field) -> list[Span]:
         keys.setdefault(text[s:e].split("@")[0].lower() if kind == "email" else NOT_DIGIT.sub("", text[s:e]), kind)
     numbers = {k for k in keys if k.isdigit() and len(k) >= 7}
     tails = {k[-7:] for k in numbers}
-    names = [k for k in keys if keys[k] == "email" and len(k) >= 5 and any(c.isdigit() for c in k)]
-    others = []
+    names = {k for k in keys if keys[k] == "email" and len(k) >= 5 and any(c.isdigit() for c in k)}
+    others, free = [], free_of(base)
     if numbers:
         for m in NUMBER.finditer(text):
             key = NOT_DIGIT.sub("", m[0])
-            if 7 <= len(key) <= 19 and key[-7:] in tails and free_of(m.span(), base):
+            if 7 <= len(key) <= 19 and key[-7:] in tails and free(*m.span()):
                 others.append((m.start(), m.end(), key))
     if names:
-        for m in re.finditer(r"(?<![\w.%+-])(?:" + "|".join(map(re.escape, names)) + r")(?![\w@%+-])", text, re.IGNORECASE):
-            if free_of(m.span(), base):
-                others.append((*m.span(), m[0].lower()))
+        for m in NAME.finditer(text):
+            key = m[0].rstrip(".").lower()
+            if key in names and free(m.start(), m.start() + len(key)):
+                others.append((m.start(), m.start() + len(key), key))
     if not others:
         return []
-    nodes = [(s, e, k, 0.0) for s, e, k in others]
     seen = list(keys)
     unary = np.zeros((len(others) + len(seen), len(LABELS)))
     unary[: len(others), 0] = field.alone
     unary[len(others) :] = -30.0
-    for i, key in enumerate(seen, len(others)):
-        unary[i, LABELS.index(keys[key])] = 0.0
-    edges = [(i, j, field.skip) for i, (_, _, key, _) in enumerate(nodes) for j, k in enumerate(seen, len(others)) if _similar(key, k)]
-    order = sorted(range(len(nodes)), key=lambda i: nodes[i][0])
-    edges += [(i, j, field.chain) for i, j in zip(order, order[1:]) if nodes[j][0] - nodes[i][1] <= 3]
+    by_tail: dict[str, list[int]] = {}
+    for j, key in enumerate(seen):
+        unary[len(others) + j, LABELS.index(keys[key])] = 0.0
+        by_tail.setdefault(key[-7:], []).append(j)
+    edges = [(i, len(others) + j, field.skip) for i, (_, _, key) in enumerate(others) for j in by_tail.get(key[-7:], ()) if _similar(key, seen[j])]
+    order = sorted(range(len(others)), key=lambda i: others[i][0])
+    edges += [(i, j, field.chain) for i, j in zip(order, order[1:]) if others[j][0] - others[i][1] <= 3]
     p = marginals(unary, edges)
     best = p.argmax(1)
-    return [(LABELS[best[i]], s, e) for i, (s, e, _, _) in enumerate(nodes) if best[i]]
+    return [(LABELS[best[i]], s, e) for i, (s, e, _) in enumerate(others) if best[i]]
 
 
 def fit(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> Field:
@@ -159,7 +158,8 @@ def fit(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", sample_
                 kinds.setdefault(key, set()).add(kind)
             same = len(spans) - len(kinds)
             near = [a[0] == b[0] for a, b in zip(spans, spans[1:]) if b[1] - a[2] <= 3]
-            plain = sum(7 <= len(NOT_DIGIT.sub("", m[0])) <= 19 and free_of(m.span(), spans) for m in NUMBER.finditer(text))
+            free = free_of(spans)
+            plain = sum(7 <= len(NOT_DIGIT.sub("", m[0])) <= 19 and free(*m.span()) for m in NUMBER.finditer(text))
             rows.append((same, sum(len(k) - 1 for k in kinds.values()), sum(near), len(near) - sum(near), len(spans), plain))
         return pd.DataFrame(rows, columns=["same", "other", "near", "far", "found", "plain"])
 

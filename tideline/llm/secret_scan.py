@@ -111,9 +111,9 @@ def random_spans(text: str, known: list[Span], model: np.ndarray, rate: float =
     model that ratio has mean 1 at any length, so the Benjamini-Hochberg rule for such ratios
     holds with no table by length.
     """
-    tested, ratios = [], []
+    tested, ratios, free = [], [], free_of(known)
     for m in LONG_WORD.finditer(text):
-        if free_of(m.span(), known):
+        if free(*m.span()):
             name, p = randomness(m[0])
             b = np.frombuffer(m[0].rstrip("=").encode(), dtype=np.uint8)
             uniform = -(len(b) - 1) * math.log(len(ALPHABETS[name])) if name else -math.inf
