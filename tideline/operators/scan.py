@@ -9,9 +9,9 @@ data. `prefix_aggregates` computes the same running values in two levels:
 2. A summary with one row per (key, bucket) carries the totals of all earlier buckets of
    the key, with a window over the small summary table.
 
-The carried value and the in-bucket value are then combined. The summary is read from
-the in-bucket window's output (each bucket's last inclusive value is its total), so both
-branches share one shuffle of the input and the input is computed once. The bucket width comes from
+The carried value and the in-bucket value are then combined. The summary is a plain
+aggregate that combines before its shuffle, so the rows themselves are shuffled once. The
+bucket width comes from
 the order column's range and row count, so buckets average `rows_per_bucket` rows and
 there are at most `max_buckets` of them per key; with a unique order column no bucket can
 hold more than `width` rows. For an unkeyed scan the summary has at most `max_buckets`
@@ -91,13 +91,10 @@ def prefix_aggregates(
     by_bucket = Window.partitionBy(KEY, BUCKET).orderBy(order_col)
     w_inc = by_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     w_before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    detail = base.withColumns({f"__inc_{name}": _WITHIN[kind](col).over(w_inc) for name, (kind, col) in aggs.items()})
-    if not inclusive:
-        detail = detail.withColumns({f"__in_{name}": _WITHIN[kind](col).over(w_before) for name, (kind, col) in aggs.items()})
-
-    summary = detail.groupBy(KEY, BUCKET).agg(
-        *[F.max_by(F.col(f"__inc_{name}"), F.col(order_col)).alias(f"__tot_{name}") for name in aggs]
+    detail = base.withColumns(
+        {f"__in_{name}": _WITHIN[kind](col).over(w_inc if inclusive else w_before) for name, (kind, col) in aggs.items()}
     )
+    summary = base.groupBy(KEY, BUCKET).agg(*[_WITHIN[kind](col).alias(f"__tot_{name}") for name, (kind, col) in aggs.items()])
     w_carry = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         KEY, BUCKET, *[_CARRY[kind](F.col(f"__tot_{name}")).over(w_carry).alias(f"__carry_{name}") for name, (kind, _) in aggs.items()]
@@ -106,9 +103,8 @@ def prefix_aggregates(
         # At most max_buckets rows by construction of the width.
         summary = F.broadcast(summary)
     out = detail.join(summary, on=[KEY, BUCKET], how="left")
-    prefix = "__inc_" if inclusive else "__in_"
     out = out.withColumns(
-        {name: _combine(kind, F.col(f"__carry_{name}"), F.col(f"{prefix}{name}")) for name, (kind, _) in aggs.items()}
+        {name: _combine(kind, F.col(f"__carry_{name}"), F.col(f"__in_{name}")) for name, (kind, _) in aggs.items()}
     )
-    drop = [KEY, BUCKET] + [c for c in out.columns if c.startswith(("__inc_", "__in_", "__carry_"))]
+    drop = [KEY, BUCKET] + [c for c in out.columns if c.startswith(("__in_", "__carry_"))]
     return out.drop(*drop)

@@ -28,7 +28,7 @@ from tideline.operators.lateness import with_max_seen, window_open
 from tideline.operators.membership import bloom_first_seen
 from tideline.operators.parsing import parse_access_log as _parse
 from tideline.operators.ranking import top_k
-from tideline.operators.windows import assign_windows, bounds_as_timestamps, last_window_start
+from tideline.operators.windows import bounds_as_timestamps, last_window_start
 from tideline.sinks.hashes import composite_hash_rows, field_text, hash_rows
 from tideline.sources.tables import read_table, table_path
 
@@ -185,7 +185,6 @@ def launch_counts_all(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_D
     enriched = pre.join(dim, on="ip", how="left").withColumn(
         "province", F.when(not_blank(F.col("ip")), F.col("province"))
     )
-    enriched.createOrReplaceTempView("__launch_pre")
     grouped = spark.sql(
         """
         SELECT os, version, province, channel, nu,
@@ -193,9 +192,10 @@ def launch_counts_all(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_D
                grouping(province) AS g_province, grouping(channel) AS g_channel,
                sum(n) AS all_n,
                sum(CASE WHEN province IS NOT NULL THEN n END) AS matched_n
-        FROM __launch_pre
+        FROM {launches}
         GROUP BY GROUPING SETS ((os, nu), (version, nu), (province, nu), (province, channel, nu))
-        """
+        """,
+        launches=enriched,
     )
     d = dated_key
     is_os = F.col("g_os") == 0
@@ -232,30 +232,48 @@ def enrich_remote_lookup(spark: SparkSession, data_dir: str, on_error: str = "dr
     return resolve_addresses(addresses, resolver, on_error=on_error)
 
 
-def _product_events_with_lateness(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
-    prod = L.product_events(events(spark, data_dir, ("event", "product", "time"))).select(
+def products_with_lateness(app_events: DataFrame, **scan_opts) -> DataFrame:
+    """Product events with the largest event time that had arrived before each of them."""
+    prod = L.product_events(app_events).select(
         "seq",
         "time",
         "event",
         F.col("product.category").alias("category"),
         F.col("product.name").alias("product"),
     )
-    scan_opts.setdefault("width_from", read_table(spark, data_dir, "access_log"))
     scan_opts.setdefault("materialize", True)
     return with_max_seen(prod, "time", "max_seen_time", **scan_opts)
 
 
+def _product_events_with_lateness(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
+    scan_opts.setdefault("width_from", read_table(spark, data_dir, "access_log"))
+    return products_with_lateness(events(spark, data_dir, ("event", "product", "time")), **scan_opts)
+
+
+def count_product_windows(products: DataFrame) -> DataFrame:
+    """Counts per (event, category, product) and sliding window of `products_with_lateness` rows.
+
+    A record's open windows are consecutive, so records are first counted by their oldest and
+    newest open window; only those counts are spread over windows.
+    """
+    newest = last_window_start(F.col("time"), PRODUCT_SLIDE_MS)
+    closed = last_window_start(F.col("max_seen_time") - F.lit(PRODUCT_DELAY_MS + PRODUCT_WINDOW_MS), PRODUCT_SLIDE_MS)
+    oldest = F.greatest(newest - F.lit(PRODUCT_WINDOW_MS - PRODUCT_SLIDE_MS), closed + F.lit(PRODUCT_SLIDE_MS))
+    keys = ["event", "category", "product"]
+    panes = products.groupBy(*keys, oldest.alias("oldest"), newest.alias("newest")).agg(F.count(F.lit(1)).alias("n")).where("oldest <= newest")
+    starts = F.explode(F.sequence("oldest", "newest", F.lit(PRODUCT_SLIDE_MS).cast("long")))
+    counts = panes.select(*keys, "n", starts.alias("__ws")).groupBy(*keys, "__ws").agg(F.sum("n").alias("count"))
+    counts = bounds_as_timestamps(counts.withColumn("__we", F.col("__ws") + F.lit(PRODUCT_WINDOW_MS)))
+    return counts.select(*keys, "window_start", "window_end", "count")
+
+
 def sliding_product_count(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
     """Product interactions per (event, category, product) in 5 min windows sliding by 30 s.
 
     A record is left out of each window that had closed when it arrived (window end at
     or before the largest earlier event time minus 20 s) and still counts in the rest.
     """
-    prod = _product_events_with_lateness(spark, data_dir, **scan_opts)
-    win = assign_windows(prod, "time", PRODUCT_WINDOW_MS, PRODUCT_SLIDE_MS)
-    kept = win.where(window_open(F.col("__we"), F.col("max_seen_time"), PRODUCT_DELAY_MS))
-    counts = kept.groupBy("event", "category", "product", "__ws", "__we").agg(F.count(F.lit(1)).alias("count"))
-    return bounds_as_timestamps(counts).select("event", "category", "product", "window_start", "window_end", "count")
+    return count_product_windows(_product_events_with_lateness(spark, data_dir, **scan_opts))
 
 
 def rank_products(counts: DataFrame, k: int = 3) -> DataFrame:

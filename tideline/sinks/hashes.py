@@ -8,12 +8,9 @@ Writes set absolute values, so replaying a batch leaves the hash unchanged.
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.dates import dated_key
@@ -82,50 +79,20 @@ def redis_client_factory(host: str = "localhost", port: int = 6379, **kwargs) ->
     return make
 
 
-class FolderHashStore:
-    """A hash store kept as JSON files in a shared folder, one file per task write.
+class HashTable:
+    """Hashes kept as a Parquet table in a shared folder, for sites without a key-value server.
 
-    For tests and local runs without a key-value server. `read()` replays the files in
-    write order, so the last write of a field wins, as in a real store.
+    Writes are appended with their time, and a field has the value that was written last.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
-    def factory(self) -> ClientFactory:
-        folder = self.folder
+    def write(self, rows: DataFrame) -> None:
+        """Set the fields of `(key, field, value)` rows."""
+        rows.select("key", "field", "value", F.current_timestamp().alias("written")).write.mode("append").parquet(self.folder)
 
-        def make():
-            return _FolderClient(folder)
-
-        return make
-
-    def read(self) -> dict[str, dict[str, str]]:
-        out: dict[str, dict[str, str]] = {}
-        if not os.path.isdir(self.folder):
-            return out
-        names = sorted(os.listdir(self.folder))
-        for name in names:
-            with open(os.path.join(self.folder, name), encoding="utf-8") as fh:
-                for line in fh:
-                    rec = json.loads(line)
-                    out.setdefault(rec["key"], {}).update(rec["mapping"])
-        return out
-
-
-class _FolderClient:
-    def __init__(self, folder: str):
-        os.makedirs(folder, exist_ok=True)
-        import time
-
-        self.path = os.path.join(folder, f"{time.time_ns():020d}-{uuid.uuid4().hex}.jsonl")
-        self.fh = None
-
-    def hset(self, key, mapping):
-        if self.fh is None:
-            self.fh = open(self.path, "w", encoding="utf-8")
-        self.fh.write(json.dumps({"key": key, "mapping": mapping}, ensure_ascii=False) + "\n")
-
-    def close(self):
-        if self.fh is not None:
-            self.fh.close()
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The `(key, field, value)` rows as they stand."""
+        last = F.max(F.struct("written", "value"))["value"]
+        return spark.read.parquet(self.folder).groupBy("key", "field").agg(last.alias("value"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_lines(lines: DataFrame, path: str, col: str = "line", mode: str = "overwrite") -> None:
+def write_lines(lines: DataFrame, path: str, col: str = "line", mode: str = "errorifexists") -> None:
     """Write one text line per row, spread over the tasks' files, no header."""
     lines.select(col).write.mode(mode).text(path)
 

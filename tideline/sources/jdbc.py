@@ -18,22 +18,31 @@ def jdbc_range_scan(
 ) -> DataFrame:
     """Read `table` in `num_partitions` parallel ranges of `id_col`, keeping lo <= id <= hi.
 
-    The id bounds become the range stride of the parallel reads, and the inclusive filter
-    is pushed into each range query, so the database does the filtering.
+    A bound that is not given is first read from the table. The bounds become the range
+    stride of the parallel reads, and the inclusive filter is pushed into each range query,
+    so the database does the filtering.
     """
     props = dict(properties or {})
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for k, v in props.items():
         reader = reader.option(k, v)
-    if lo is not None and hi is not None:
-        reader = (
-            reader.option("partitionColumn", id_col)
-            .option("lowerBound", str(lo))
-            .option("upperBound", str(hi + 1))
-            .option("numPartitions", str(num_partitions))
-        )
-    df = reader.load()
-    return id_range(df, lo, hi, id_col)
+    least, most = lo, hi
+    if lo is None or hi is None:
+        found = jdbc_query(spark, url, bounds_sql(table, id_col), properties=props).first()
+        least, most = (found[0] if lo is None else lo), (found[1] if hi is None else hi)
+    return id_range(reader.options(**range_options(id_col, least, most, num_partitions)).load(), lo, hi, id_col)
+
+
+def bounds_sql(table: str, id_col: str) -> str:
+    """Query for the smallest and the largest id of a table."""
+    return f"SELECT min({id_col}) AS lo, max({id_col}) AS hi FROM {table}"
+
+
+def range_options(id_col: str, lo: int | None, hi: int | None, num_partitions: int) -> dict[str, str]:
+    """Reader options for parallel ranges of ids; none for an empty range, which one task reads."""
+    if lo is None or hi is None or lo > hi:
+        return {}
+    return {"partitionColumn": id_col, "lowerBound": str(lo), "upperBound": str(int(hi) + 1), "numPartitions": str(num_partitions)}
 
 
 def id_range(df: DataFrame, lo: int | None, hi: int | None, id_col: str = "id") -> DataFrame:
