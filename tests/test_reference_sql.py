@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from tideline.plans import balances, clickstream, keyed, relational, socket_streams, traffic, words
+from tideline.plans import balances, behaviour, clickstream, keyed, ledger, relational, socket_streams, traffic, words
+from tideline.plans import behaviour_sql as B
 from tideline.plans import clickstream_sql as C
 from tideline.plans import reference_sql as R
 
@@ -69,6 +70,12 @@ CASES = [
     (relational.table_message_count, R.TABLE_MESSAGE_COUNT_SQL),
     (relational.jdbc_upsert, R.JDBC_UPSERT_SQL),
     (relational.csv_ledger_scan, R.CSV_LEDGER_SCAN_SQL),
+    (ledger.ledger_reconcile, R.LEDGER_RECONCILE_SQL),
+    (behaviour.device_visits, B.DEVICE_VISITS_SQL),
+    (behaviour.device_retention, B.DEVICE_RETENTION_SQL),
+    (behaviour.purchase_funnel, B.PURCHASE_FUNNEL_SQL),
+    (behaviour.launch_audit, B.LAUNCH_AUDIT_SQL),
+    (behaviour.event_warehouse, B.EVENT_WAREHOUSE_SQL),
 ]
 
 
@@ -80,3 +87,15 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_ledger_check_lists_wrong_and_unreadable_records(spark, tmp_path):
+    # Made up for the test: a wrong balance, a gap, a repeated position and two unreadable records.
+    text = ["aid,aType,jType,cAmount,dAmount,seq,bal,unitId", "a,,,0,\"1,000.50\",1,1000.50,", "a,,,0.5,0,2,999.00,", "a,,,1,0,2,999.40,",
+            "a,,,0,1,4,7,", "b,,,0,x,1,1,", ",,,0,1,1,1,"]
+    lines = spark.createDataFrame(list(enumerate(text)), "line_no bigint, line string")
+    ledger.write_ledger_check(lines, str(tmp_path / "check"))
+    tables = {n: spark.read.parquet(str(tmp_path / "check" / n)) for n in ("accounts", "wrong", "unreadable")}
+    assert [(r.entries, r.missing, r.wrong, float(r.balance)) for r in tables["accounts"].collect()] == [(3, 1, 1, 7.0)]
+    assert [(r.seq, float(r.balance), float(r.expected)) for r in tables["wrong"].collect()] == [(2, 999.4, 999.5)]
+    assert sorted(r.line_no for r in tables["unreadable"].collect()) == [5, 6]

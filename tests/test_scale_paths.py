@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from compare import assert_same, norm_rows
 from tideline.operators import launches as L
 from tideline.operators.enrich import enrich_counts
-from tideline.plans import clickstream, keyed, socket_streams, traffic
+from tideline.operators.scan import bucket_bounds
+from tideline.plans import behaviour, clickstream, keyed, socket_streams, traffic
+from tideline.plans import behaviour_sql as B
 from tideline.plans import clickstream_sql as C
 from tideline.plans import reference_sql as R
 
@@ -31,6 +33,8 @@ CASES = [
     (socket_streams.late_records, R.LATE_RECORDS_SQL),
     (clickstream.sliding_product_count, C.SLIDING_PRODUCT_COUNT_SQL),
     (clickstream.late_access_events, C.LATE_ACCESS_EVENTS_SQL),
+    (behaviour.device_visits, B.DEVICE_VISITS_SQL),
+    (behaviour.purchase_funnel, B.PURCHASE_FUNNEL_SQL),
 ]
 
 
@@ -61,3 +65,9 @@ def test_lookup_join_without_broadcast(spark, odd_dir):
                 spark.conf.set(k, v)
     assert "BroadcastHashJoin" not in plan
     assert got == want
+
+
+def test_one_time_far_off_does_not_merge_buckets(spark):
+    times = spark.range(1_000).select((F.col("id") + 1_700_000_000_000).alias("t")).union(spark.range(1))
+    bounds = bucket_bounds(times, "t", rows_per_bucket=50)
+    assert len(bounds) == 20 and min(bounds[1:]) >= 1_700_000_000_000

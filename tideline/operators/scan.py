@@ -4,44 +4,52 @@
 with no key puts the whole table in one task. Both fail when one key holds a third of the
 data. `prefix_aggregates` computes the same running values in two levels:
 
-1. Rows are cut into buckets of consecutive order values (`order // width`). Each
-   (key, bucket) runs an ordinary window, so no task sees more than one bucket of a key.
+1. Rows are cut into buckets of consecutive order values, at approximate quantiles of the
+   order column. Each (key, bucket) runs an ordinary window, so no task sees more than one
+   bucket of a key.
 2. A summary with one row per (key, bucket) carries the totals of all earlier buckets of
    the key, with a window over the small summary table.
 
 The carried value and the in-bucket value are then combined. The summary is a plain
-aggregate that combines before its shuffle, so the rows themselves are shuffled once. The
-bucket width comes from
-the order column's range and row count, so buckets average `rows_per_bucket` rows and
-there are at most `max_buckets` of them per key; with a unique order column no bucket can
-hold more than `width` rows. For an unkeyed scan the summary has at most `max_buckets`
-rows, which bounds the single-partition summary window and the broadcast back to the rows.
+aggregate that combines before its shuffle, so the rows themselves are shuffled once.
+Quantiles give buckets of about `rows_per_bucket` rows wherever the order values lie, so a
+few values far from the rest cost nothing. There are at most `max_buckets` buckets per key;
+for an unkeyed scan that bounds the single-partition summary window and the broadcast back
+to the rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "__scan_key"
 BUCKET = "__scan_bucket"
+ROWS_PER_BUCKET = 1 << 18
+MAX_BUCKETS = 1 << 14
 
 _WITHIN = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 _CARRY = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.sum}
 
 
-def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int, max_buckets: int) -> int:
-    """Width in order units so that buckets average `rows_per_bucket` rows, capped in number."""
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return 1
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    by_density = math.ceil(span * rows_per_bucket / max(int(stats["n"]), 1))
-    by_count = math.ceil(span / max_buckets)
-    return max(1, by_density, by_count)
+def bucket_bounds(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> list[float]:
+    """Values of `order_col` that cut `df` into buckets of about `rows_per_bucket` rows, ascending."""
+    buckets = min(max_buckets, -(-df.count() // rows_per_bucket))
+    if buckets < 2:
+        return []
+    shares = [i / buckets for i in range(1, buckets)]
+    return sorted(set(df.agg(F.percentile_approx(order_col, shares, max(10_000, 10 * buckets))).first()[0] or []))
+
+
+def _with_bucket(df: DataFrame, order_col: str, bounds: Sequence[float]) -> DataFrame:
+    if not bounds:
+        return df.withColumn(BUCKET, F.when(F.col(order_col).isNotNull(), F.lit(0)))
+    splits = [float("-inf"), *map(float, bounds), float("inf")]
+    cut = Bucketizer(splits=splits, inputCol=order_col, outputCol=BUCKET, handleInvalid="keep").transform(df)
+    return cut.withColumn(BUCKET, F.when(F.col(order_col).isNotNull(), F.col(BUCKET).cast("int")))
 
 
 def _combine(kind: str, carry: Column, within: Column) -> Column:
@@ -60,10 +68,10 @@ def prefix_aggregates(
     aggs: Mapping[str, tuple[str, Column]],
     partition_by: Sequence[str] = (),
     inclusive: bool = True,
-    rows_per_bucket: int = 1 << 18,
-    max_buckets: int = 1 << 18,
-    width: int | None = None,
-    width_from: DataFrame | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_buckets: int = MAX_BUCKETS,
+    bounds: Sequence[float] | None = None,
+    bounds_from: DataFrame | None = None,
     materialize: bool = False,
 ) -> DataFrame:
     """Add one running-aggregate column per entry of `aggs`.
@@ -72,8 +80,8 @@ def prefix_aggregates(
     Rows are ordered by the numeric `order_col` within `partition_by`. With `inclusive`
     the current row counts; otherwise only rows strictly before it do (null when none).
     `order_col` should be unique within a partition for `inclusive=False` to be exact.
-    The bucket width is sized from `width_from` (a cheaper frame whose `order_col`
-    covers `df`'s, such as the raw table) when given, else from `df`.
+    Buckets end at `bounds`, if given; else these are found in `bounds_from` (a cheaper frame
+    whose `order_col` covers `df`'s, such as the raw table) or in `df`.
 
     The scan reads `df` twice (rows and bucket summary). With `materialize`, `df` is
     first checkpointed to the session's reliable checkpoint folder, so an expensive input
@@ -82,11 +90,11 @@ def prefix_aggregates(
     """
     if materialize:
         df = df.checkpoint()
-    if width is None:
-        width = bucket_width(width_from if width_from is not None else df, order_col, rows_per_bucket, max_buckets)
+    if bounds is None:
+        bounds = bucket_bounds(bounds_from if bounds_from is not None else df, order_col, rows_per_bucket, max_buckets)
     keyed = bool(partition_by)
     key = F.struct(*[F.col(c) for c in partition_by]) if keyed else F.lit(0)
-    base = df.withColumn(KEY, key).withColumn(BUCKET, F.floor(F.col(order_col) / F.lit(width)).cast("long"))
+    base = _with_bucket(df.withColumn(KEY, key), order_col, bounds)
 
     by_bucket = Window.partitionBy(KEY, BUCKET).orderBy(order_col)
     w_inc = by_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -100,7 +108,7 @@ def prefix_aggregates(
         KEY, BUCKET, *[_CARRY[kind](F.col(f"__tot_{name}")).over(w_carry).alias(f"__carry_{name}") for name, (kind, _) in aggs.items()]
     )
     if not keyed:
-        # At most max_buckets rows by construction of the width.
+        # At most max_buckets rows by construction of the bounds.
         summary = F.broadcast(summary)
     out = detail.join(summary, on=[KEY, BUCKET], how="left")
     out = out.withColumns(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.scan import bucket_width, prefix_aggregates
+from tideline.operators.scan import MAX_BUCKETS, ROWS_PER_BUCKET, bucket_bounds, prefix_aggregates
 
 
 def last_window_start(t_ms: Column, slide_ms: int) -> Column:
@@ -60,7 +60,8 @@ def sessions(
     gap: int,
     keys: Sequence[str] = (),
     measures: dict[str, tuple[str, Column]] | None = None,
-    **scan_opts,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Group records into sessions: per key, consecutive times at most `gap` apart join.
 
@@ -77,15 +78,15 @@ def sessions(
     agg_for = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
     roll_for = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
     points = df.groupBy(*keys, t_col).agg(*[agg_for[k](c).alias(f"__m_{n}") for n, (k, c) in measures.items()]).checkpoint()
-    width = scan_opts.pop("width", None) or bucket_width(points, t_col, scan_opts.get("rows_per_bucket", 1 << 18), scan_opts.get("max_buckets", 1 << 18))
+    bounds = bucket_bounds(points, t_col, rows_per_bucket, max_buckets)
     with_prev = prefix_aggregates(
-        points, t_col, {"__prev": ("max", F.col(t_col))}, partition_by=keys, inclusive=False, width=width
+        points, t_col, {"__prev": ("max", F.col(t_col))}, partition_by=keys, inclusive=False, bounds=bounds
     )
     starts = with_prev.withColumn(
         "__start", F.when(F.col("__prev").isNull() | (F.col(t_col) - F.col("__prev") > F.lit(gap)), 1).otherwise(0)
     )
     numbered = prefix_aggregates(
-        starts, t_col, {"__sid": ("sum", F.col("__start"))}, partition_by=keys, inclusive=True, width=width, materialize=True
+        starts, t_col, {"__sid": ("sum", F.col("__start"))}, partition_by=keys, inclusive=True, bounds=bounds, materialize=True
     )
     return numbered.groupBy(*keys, "__sid").agg(
         F.min(t_col).alias("session_start_t"),

@@ -246,7 +246,7 @@ def products_with_lateness(app_events: DataFrame, **scan_opts) -> DataFrame:
 
 
 def _product_events_with_lateness(spark: SparkSession, data_dir: str, **scan_opts) -> DataFrame:
-    scan_opts.setdefault("width_from", read_table(spark, data_dir, "access_log"))
+    scan_opts.setdefault("bounds_from", read_table(spark, data_dir, "access_log"))
     return products_with_lateness(events(spark, data_dir, ("event", "product", "time")), **scan_opts)
 
 

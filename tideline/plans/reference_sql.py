@@ -186,15 +186,32 @@ JDBC_UPSERT_SQL = (
 _LEDGER_COLS = ["aid", "aType", "jType", "cAmount", "dAmount", "seq", "bal", "unitId"]
 _FIELD = '("(?:[^"]|"")*"|[^,]*)'
 _LEDGER_RE = "^" + ",".join([_FIELD] * 8) + "$"
-CSV_LEDGER_SCAN_SQL = (
-    "WITH l AS (SELECT line FROM ledger_csv WHERE line_no > (SELECT min(line_no) FROM ledger_csv) AND line <> ''), "
-    f"f AS (SELECT regexp_extract(line, '{_LEDGER_RE}', {list(_LEDGER_COLS)}) AS r FROM l) SELECT "
+LEDGER_RECORDS_SQL = (
+    "WITH l AS (SELECT line_no, line FROM ledger_csv WHERE line_no > (SELECT min(line_no) FROM ledger_csv) AND line <> ''), "
+    f"f AS (SELECT line_no, regexp_extract(line, '{_LEDGER_RE}', {list(_LEDGER_COLS)}) AS r FROM l) SELECT line_no, "
     + ", ".join(
         f"CASE WHEN starts_with(r.{c}, '\"') THEN replace(r.{c}[2:-2], '\"\"', '\"') WHEN r.{c} <> '' THEN r.{c} END AS {c}"
         for c in _LEDGER_COLS
     )
     + " FROM f"
 )
+CSV_LEDGER_SCAN_SQL = f"SELECT * EXCLUDE (line_no) FROM ({LEDGER_RECORDS_SQL})"
+
+
+def _amount_sql(c: str) -> str:
+    return f"regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), ',', '', 'g')"
+
+
+_WHOLE, _MONEY = "'[+]?[0-9]+'", "'[+-]?[0-9]+([.][0-9]{1,2})?'"
+LEDGER_RECONCILE_SQL = (
+    f"WITH r AS (SELECT line_no, aid, {_amount_sql('seq')} AS n, {_amount_sql('cAmount')} AS c, {_amount_sql('dAmount')} AS d, {_amount_sql('bal')} AS b FROM ({LEDGER_RECORDS_SQL})), "
+    f"t AS (SELECT line_no, aid, TRY_CAST(n AS BIGINT) AS n, TRY_CAST(c AS DECIMAL(18,2)) AS c, TRY_CAST(d AS DECIMAL(18,2)) AS d, TRY_CAST(b AS DECIMAL(18,2)) AS b FROM r "
+    f"WHERE aid IS NOT NULL AND regexp_full_match(n, {_WHOLE}) AND regexp_full_match(c, {_MONEY}) AND regexp_full_match(d, {_MONEY}) AND regexp_full_match(b, {_MONEY})), "
+    "u AS (SELECT * FROM t WHERE n > 0 QUALIFY row_number() OVER (PARTITION BY aid, n ORDER BY line_no DESC) = 1), "
+    "p AS (SELECT *, lag(n) OVER w AS pn, lag(b) OVER w AS pb FROM u WINDOW w AS (PARTITION BY aid ORDER BY n)) "
+    "SELECT aid, count(*) AS entries, sum(c) AS c_total, sum(d) AS d_total, arg_max(b, n) AS balance, max(n) - count(*) AS missing, "
+    "count(*) FILTER (WHERE (n = 1 AND b <> d - c) OR (n > 1 AND pn = n - 1 AND b <> pb + d - c)) AS wrong FROM p GROUP BY aid"
+)
 
 _TOKEN_ROWS = (
     f'WITH {RECORDS}, s AS (SELECT partition, "offset", {split_sql("value", ",")} AS arr FROM records WHERE value IS NOT NULL) '

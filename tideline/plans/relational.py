@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.parsing import LEDGER_COLUMNS, parse_csv_lines
 from tideline.operators.tokens import count_values
+from tideline.plans.ledger import ledger_records
 from tideline.plans.words import word_count
 from tideline.sinks.jdbc import merge_counts
 from tideline.sources.jdbc import id_range
@@ -53,7 +53,4 @@ def jdbc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger CSV lines (first line the header) into eight text columns."""
-    lines = read_table(spark, data_dir, "ledger_csv")
-    first = lines.agg(F.min("line_no").alias("h"))
-    body = lines.join(F.broadcast(first), F.col("line_no") != F.col("h")).drop("h")
-    return parse_csv_lines(body, LEDGER_COLUMNS)
+    return ledger_records(read_table(spark, data_dir, "ledger_csv")).drop("line_no")
