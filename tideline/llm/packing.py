@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tideline.llm.grouped import sorted_runs
-from tideline.llm.tokens import WordIds
+from tideline.llm.tokens import word_ids
 
 #: Pieces that one population packs.
 SHARD_PIECES = 4096
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, id_col:
 
     @pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def cut(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
         for texts in parts:
             rows = []
             for text in texts:

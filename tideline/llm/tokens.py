@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -55,3 +56,9 @@ class WordIds(dict):
             self.clear()
             self.pieces.clear()
         return b"".join(map(self.__getitem__, text.split())) if text else b""
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The `WordIds` of a vocabulary, loaded once for all tasks that a Python worker runs."""
+    return WordIds(path)
