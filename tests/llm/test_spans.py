@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from tideline.llm.personal import find_personal_data, mask_personal_data, passes_luhn, pattern_spans
+from tideline.llm.personal import Field, consistent_spans, find_personal_data, mask_personal_data, passes_luhn, pattern_spans
 from tideline.llm.secret_scan import find_secrets, known_spans, randomness
 
 
@@ -57,6 +57,21 @@ def test_repeated_mentions_are_added(make_docs):
     assert find_personal_data(make_docs(rows).limit(0)).count() == 0
 
 
+def test_national_forms_are_phone_numbers():
+    for first, later in [
+        ("+49 170 1234567", "0170 1234567"),
+        ("+49 170 1234567", "0049 (0)170 1234567"),
+        ("+49 (0)170 1234567", "0170-1234567"),
+        ("+7 912 345-67-89", "8 912 345-67-89"),
+        ("+49 30 1234", "030 1234"),
+        ("+376 123456", "123456"),
+    ]:
+        text = f"Ring {first} now, {later} at night, not 0999 1234567 or 2030 1234."
+        start = text.index(later, text.index(first) + len(first))
+        for alone in (-0.9, 1.5):
+            assert consistent_spans(text, pattern_spans(text), Field(alone, skip=3.0, chain=0.5)) == [("phone", start, start + len(later))], (first, later)
+
+
 def test_random_strings_are_told_from_words(make_docs):
     rng = random.Random(9)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"

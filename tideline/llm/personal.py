@@ -27,6 +27,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"(?<![0-9])\(?[0-9](?:[\x20().-]*+[0-9])*+")
 NAME = re.compile(r"(?<![\w.%+-])[\w.%+-]++(?!@)")
 NOT_DIGIT = re.compile(r"[^0-9]")
+#: The country code that an international number starts with; codes not named here have three digits.
+COUNTRY = re.compile(r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})")
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -71,9 +73,17 @@ class Field:
     chain: float
 
 
-def _similar(a: str, b: str) -> bool:
-    """Repeated mentions: equal keys, or one number written without its leading digits."""
-    return a == b or (min(len(a), len(b)) >= 7 and a.isdigit() and b.isdigit() and (a.endswith(b) or b.endswith(a)))
+def _national(phone: str) -> str:
+    """An international number's digits without its country code and trunk zero."""
+    return COUNTRY.sub("", phone).lstrip("0")
+
+
+def _similar(number: str, kind: str, found: str) -> bool:
+    """Whether a number repeats one found: the same digits, some leading ones left out, or a phone number's national form."""
+    if min(len(number), len(found)) >= 7 and (number.endswith(found) or found.endswith(number)):
+        return True
+    national = _national(found) if kind == "phone" else ""
+    return bool(national) and (number.lstrip("0") == national or (len(national) >= 7 and number.endswith(national)))
 
 
 def marginals(unary: np.ndarray, edges: list[tuple[int, int, float]], rounds: int = 20) -> np.ndarray:
@@ -105,39 +115,39 @@ def consistent_spans(text: str, base: list[Span], field: Field) -> list[Span]:
     far apart, are joined by skip edges. All other tokens are fixed to "none" and cut the chain,
     so leaving them out changes no probability.
     """
-    keys = {}
-    for kind, s, e in base:
-        keys.setdefault(text[s:e].split("@")[0].lower() if kind == "email" else NOT_DIGIT.sub("", text[s:e]), kind)
-    numbers = {k for k in keys if k.isdigit() and len(k) >= 7}
-    tails = {k[-7:] for k in numbers}
-    names = {k for k in keys if keys[k] == "email" and len(k) >= 5 and any(c.isdigit() for c in k)}
-    others, free = [], free_of(base)
-    if numbers:
+    seen = list(dict.fromkeys((kind, text[s:e].split("@")[0].lower() if kind == "email" else NOT_DIGIT.sub("", text[s:e])) for kind, s, e in base))
+    names = {key: j for j, (kind, key) in enumerate(seen) if kind == "email" and len(key) >= 5 and any(c.isdigit() for c in key)}
+    by_tail: dict[str, list[int]] = {}
+    for j, (kind, key) in enumerate(seen):
+        if kind != "email":
+            for tail in {key[-7:], _national(key)[-7:] if kind == "phone" else key[-7:]}:
+                by_tail.setdefault(tail, []).append(j)
+    links: dict[tuple[int, int], set[int]] = {}
+    free = free_of(base)
+    if by_tail:
         for m in NUMBER.finditer(text):
             key = NOT_DIGIT.sub("", m[0])
-            if 7 <= len(key) <= 19 and key[-7:] in tails and free(*m.span()):
-                others.append((m.start(), m.end(), key))
+            if len(key) <= 19 and free(*m.span()):
+                alike = {j for tail in {key[-7:], key.lstrip("0")[-7:]} for j in by_tail.get(tail, ()) if _similar(key, *seen[j])}
+                if alike:
+                    links[m.span()] = alike
     if names:
         for m in NAME.finditer(text):
             key = m[0].rstrip(".").lower()
             if key in names and free(m.start(), m.start() + len(key)):
-                others.append((m.start(), m.start() + len(key), key))
-    if not others:
+                links.setdefault((m.start(), m.start() + len(key)), set()).add(names[key])
+    if not links:
         return []
-    seen = list(keys)
+    others = sorted(links)
     unary = np.zeros((len(others) + len(seen), len(LABELS)))
     unary[: len(others), 0] = field.alone
     unary[len(others) :] = -30.0
-    by_tail: dict[str, list[int]] = {}
-    for j, key in enumerate(seen):
-        unary[len(others) + j, LABELS.index(keys[key])] = 0.0
-        by_tail.setdefault(key[-7:], []).append(j)
-    edges = [(i, len(others) + j, field.skip) for i, (_, _, key) in enumerate(others) for j in by_tail.get(key[-7:], ()) if _similar(key, seen[j])]
-    order = sorted(range(len(others)), key=lambda i: others[i][0])
-    edges += [(i, j, field.chain) for i, j in zip(order, order[1:]) if others[j][0] - others[i][1] <= 3]
-    p = marginals(unary, edges)
-    best = p.argmax(1)
-    return [(LABELS[best[i]], s, e) for i, (s, e, _) in enumerate(others) if best[i]]
+    for j, (kind, _) in enumerate(seen):
+        unary[len(others) + j, LABELS.index(kind)] = 0.0
+    edges = [(i, len(others) + j, field.skip) for i, span in enumerate(others) for j in sorted(links[span])]
+    edges += [(i, i + 1, field.chain) for i, (a, b) in enumerate(zip(others, others[1:])) if b[0] - a[1] <= 3]
+    best = marginals(unary, edges).argmax(1)
+    return [(LABELS[best[i]], *span) for i, span in enumerate(others) if best[i]]
 
 
 def fit(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> Field:
