@@ -6,7 +6,9 @@ import hashlib
 import random
 import re
 
-from tideline.llm.personal import Field, consistent_spans, find_personal_data, mask_personal_data, passes_luhn, pattern_spans
+import numpy as np
+
+from tideline.llm.personal import SLOTS, Field, Words, consistent_spans, find_personal_data, mask_personal_data, passes_luhn, pattern_spans
 from tideline.llm.secret_scan import find_secrets, known_spans, randomness
 
 
@@ -58,6 +60,7 @@ def test_repeated_mentions_are_added(make_docs):
 
 
 def test_national_forms_are_phone_numbers():
+    words = Words(np.zeros(2 * SLOTS), (0.1, 0.1), 0.1)
     for first, later in [
         ("+49 170 1234567", "0170 1234567"),
         ("+49 170 1234567", "0049 (0)170 1234567"),
@@ -69,7 +72,19 @@ def test_national_forms_are_phone_numbers():
         text = f"Ring {first} now, {later} at night, not 0999 1234567 or 2030 1234."
         start = text.index(later, text.index(first) + len(first))
         for alone in (-0.9, 1.5):
-            assert consistent_spans(text, pattern_spans(text), Field(alone, skip=3.0, chain=0.5)) == [("phone", start, start + len(later))], (first, later)
+            assert consistent_spans(text, pattern_spans(text), Field(alone, skip=3.0, chain=0.5, words=words)) == [("phone", start, start + len(later))], (first, later)
+
+
+def test_user_names_are_told_from_words(make_docs):
+    texts = ["Mail anna.schmidt@example.org, then ask Anna.Schmidt.", "Mail support@example.org for support.", "Mail schmidt@example.org or see schmidt, not smith."]
+    rows = list(enumerate(texts + ["We support this, and others support that too."] * 12 + ["Nothing to see here."] * 28))
+    masked = {r["doc_id"]: r["text"] for r in mask_personal_data(make_docs(rows)).collect()}
+    assert masked[0] == "Mail <email>, then ask <email>."
+    assert masked[1] == "Mail <email> for support."
+    assert masked[2] == "Mail <email> or see <email>, not smith."
+    assert all(masked[i] == text for i, text in rows[3:])
+    alone = {r["doc_id"]: r["text"] for r in mask_personal_data(make_docs(rows[:2])).collect()}
+    assert alone == {0: masked[0], 1: masked[1]}
 
 
 def test_random_strings_are_told_from_words(make_docs):

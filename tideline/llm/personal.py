@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -18,6 +21,10 @@ KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
 #: Documents that the field's weights are estimated on at most.
 SAMPLE_ROWS = 20_000
+#: Each word is counted in one slot of either half of a table, which is as large for any corpus.
+SLOTS = 1 << 19
+#: Distinct words that a task holds before it adds them to its slots.
+HELD_WORDS = 200_000
 
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -25,7 +32,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"(?<![0-9])\(?[0-9](?:[\x20().-]*+[0-9])*+")
-NAME = re.compile(r"(?<![\w.%+-])[\w.%+-]++(?!@)")
+WORD = re.compile(r"\w++(?:[.%+-]++\w++)*+")
 NOT_DIGIT = re.compile(r"[^0-9]")
 #: The country code that an international number starts with; codes not named here have three digits.
 COUNTRY = re.compile(r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})")
@@ -64,6 +71,44 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def _user(address: str) -> str:
+    return address.split("@")[0].strip(".%+-").lower()
+
+
+def _users_again(text: str, users: Iterable[str], free: Callable[[int, int], bool]) -> Iterator[tuple[int, int, str]]:
+    """Words outside the spans found that equal the user name of an address."""
+    for m in WORD.finditer(text):
+        if m[0].lower() in users and free(*m.span()):
+            yield m.start(), m.end(), m[0].lower()
+
+
+def _marked(word: str) -> bool:
+    """True for words such as anna.schmidt or joe71, which ordinary text rarely holds."""
+    return not (word.isalpha() or word.isdigit())
+
+
+def _slots(word: str) -> tuple[int, int]:
+    h = int.from_bytes(blake2b(word.encode(), digest_size=8).digest())
+    return h % SLOTS, SLOTS + (h >> 32) % SLOTS
+
+
+@dataclass(frozen=True)
+class Words:
+    """How common words are: the share of documents that hold a word without an address of that user.
+
+    `shares` has the shares by slot, `unseen` those of a plain and of a marked word never seen,
+    and `again` is the share of addresses whose user is named again without the address.
+    """
+
+    shares: np.ndarray
+    unseen: tuple[float, float]
+    again: float
+
+    def odds(self, word: str) -> float:
+        """Log-odds that a word equal to an address's user name means that user."""
+        return float(np.log(self.again / (self.shares[list(_slots(word))].min() + self.unseen[_marked(word)])))
+
+
 @dataclass(frozen=True)
 class Field:
     """Log-potentials of the random field."""
@@ -71,6 +116,7 @@ class Field:
     alone: float
     skip: float
     chain: float
+    words: Words
 
 
 def _national(phone: str) -> str:
@@ -110,19 +156,21 @@ def marginals(unary: np.ndarray, edges: list[tuple[int, int, float]], rounds: in
 def consistent_spans(text: str, base: list[Span], field: Field) -> list[Span]:
     """Mentions that no pattern finds but that repeat one found elsewhere in the text.
 
-    Nodes are the spans found, whose labels are fixed, and other numbers and names that are
-    similar to one of them. Neighbours in the text form the chain, and similar mentions, however
+    Nodes are the spans found, whose labels are fixed, numbers similar to one of them, and words
+    equal to an address's user name; how common such a word is tells names from words such as
+    "support". Neighbours in the text form the chain, and similar mentions, however
     far apart, are joined by skip edges. All other tokens are fixed to "none" and cut the chain,
     so leaving them out changes no probability.
     """
-    seen = list(dict.fromkeys((kind, text[s:e].split("@")[0].lower() if kind == "email" else NOT_DIGIT.sub("", text[s:e])) for kind, s, e in base))
-    names = {key: j for j, (kind, key) in enumerate(seen) if kind == "email" and len(key) >= 5 and any(c.isdigit() for c in key)}
+    seen = list(dict.fromkeys((kind, _user(text[s:e]) if kind == "email" else NOT_DIGIT.sub("", text[s:e])) for kind, s, e in base))
+    names = {key: j for j, (kind, key) in enumerate(seen) if kind == "email" and key}
     by_tail: dict[str, list[int]] = {}
     for j, (kind, key) in enumerate(seen):
         if kind != "email":
             for tail in {key[-7:], _national(key)[-7:] if kind == "phone" else key[-7:]}:
                 by_tail.setdefault(tail, []).append(j)
     links: dict[tuple[int, int], set[int]] = {}
+    users: dict[tuple[int, int], str] = {}
     free = free_of(base)
     if by_tail:
         for m in NUMBER.finditer(text):
@@ -132,24 +180,63 @@ def consistent_spans(text: str, base: list[Span], field: Field) -> list[Span]:
                 if alike:
                     links[m.span()] = alike
     if names:
-        for m in NAME.finditer(text):
-            key = m[0].rstrip(".").lower()
-            if key in names and free(m.start(), m.start() + len(key)):
-                links.setdefault((m.start(), m.start() + len(key)), set()).add(names[key])
-    if not links:
+        for start, end, key in _users_again(text, names, free):
+            if (start, end) not in links:
+                users[start, end] = key
+    if not links and not users:
         return []
-    others = sorted(links)
+    others = sorted([*links, *users])
     unary = np.zeros((len(others) + len(seen), len(LABELS)))
     unary[: len(others), 0] = field.alone
     unary[len(others) :] = -30.0
     for j, (kind, _) in enumerate(seen):
         unary[len(others) + j, LABELS.index(kind)] = 0.0
-    edges = [(i, len(others) + j, field.skip) for i, span in enumerate(others) for j in sorted(links[span])]
+    for i, span in enumerate(others):
+        if span in users:
+            unary[i] = -30.0
+            unary[i, [0, LABELS.index("email")]] = 0.0, field.words.odds(users[span])
+    edges = [(i, len(others) + j, field.skip) for i, span in enumerate(others) for j in sorted(links.get(span, ()))]
     edges += [(i, i + 1, field.chain) for i, (a, b) in enumerate(zip(others, others[1:])) if b[0] - a[1] <= 3]
     best = marginals(unary, edges).argmax(1)
     return [(LABELS[best[i]], *span) for i, span in enumerate(others) if best[i]]
 
 
+def count_words(docs: DataFrame, text_col: str = "text") -> Words:
+    """Count over all documents how common each word is, and how often users are named again."""
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # After the slots: documents, plain words, marked words, marked user names, those named again.
+        count, held = np.zeros(2 * SLOTS + 5, dtype=np.int64), Counter()
+
+        def put() -> None:
+            for word, n in held.items():
+                count[[*_slots(word), 2 * SLOTS + 1 + _marked(word)]] += n
+            held.clear()
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                base = [span for span in pattern_spans(text or "") if span[0] == "email"] if "@" in (text or "") else []
+                users = {_user(text[s:e]) for _, s, e in base}
+                held.update(set(WORD.findall((text or "").lower())) - users)
+                marked = {u for u in users if _marked(u)}
+                again = {u for _, _, u in _users_again(text, marked, free_of(base))} if marked else ()
+                count[[-5, -2, -1]] += 1, len(marked), len(again)
+                if len(held) > HELD_WORDS:
+                    put()
+        put()
+        at = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(count[at])], names=["slot", "n"])
+
+    seen = docs.select(text_col).mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    count = np.zeros(2 * SLOTS + 5)
+    count[seen["slot"].to_numpy(dtype="int64")] = seen["n"].to_numpy(dtype="int64")
+    rows, plain, marked, users, again = count[-5:]
+    # What rare words add to every slot is taken off. A word never seen counts as one document, dealt by kind of word.
+    shares, rows = np.maximum(count[:-5] - np.median(count[:-5]), 0), max(rows, 1)
+    rare = (marked + 1) / (plain + marked + 20)
+    return Words((shares / rows).astype("float32"), ((1 - rare) / rows, rare / rows), (again + 1) / (users + 10))
+
+
 def fit(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> Field:
     """Estimate the potentials on at most `sample_rows` documents, chosen by a hash of their id.
 
@@ -177,7 +264,7 @@ def fit(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", sample_
     sums = docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select(counted(F.col(text_col)).alias("c")).select("c.*")
     n = sums.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums.columns]).first()
     odds = lambda a, b: float(np.log((a + 20) / (b + 1)))
-    return Field(alone=min(odds(n["plain"], n["found"]), 2.0), skip=min(max(odds(n["same"], n["other"]), 3.0), 6.0), chain=min(max(odds(n["near"], n["far"]), 0.0), 1.0))
+    return Field(alone=min(odds(n["plain"], n["found"]), 2.0), skip=min(max(odds(n["same"], n["other"]), 3.0), 6.0), chain=min(max(odds(n["near"], n["far"]), 0.0), 1.0), words=count_words(docs, text_col))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
