@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-from tideline.llm.personal import SLOTS, Field, Words, consistent_spans, find_personal_data, mask_personal_data, passes_luhn, pattern_spans
+from tideline.llm.personal import SLOTS, Field, Words, consistent_spans, find_personal_data, fit, mask_personal_data, passes_luhn, pattern_spans
 from tideline.llm.secret_scan import find_secrets, known_spans, randomness
 
 
@@ -72,7 +72,22 @@ def test_national_forms_are_phone_numbers():
         text = f"Ring {first} now, {later} at night, not 0999 1234567 or 2030 1234."
         start = text.index(later, text.index(first) + len(first))
         for alone in (-0.9, 1.5):
-            assert consistent_spans(text, pattern_spans(text), Field(alone, skip=3.0, chain=0.5, words=words)) == [("phone", start, start + len(later))], (first, later)
+            assert consistent_spans(text, pattern_spans(text), Field(alone, skip=3.0, alike=3.0, chain=0.5 * np.eye(5), words=words)) == [("phone", start, start + len(later))], (first, later)
+
+
+def test_neighbours_and_rare_repeats_can_turn_a_mention_down(make_docs):
+    text = "Ring +376 123456 now. Lot 123456 is sold."
+    start = text.rindex("123456")
+    words = Words(np.zeros(2 * SLOTS), (0.1, 0.1), 0.1)
+    chain = np.zeros((5, 5))
+    spans = lambda alone, chain: consistent_spans(text, pattern_spans(text), Field(alone, skip=-4.0, alike=0.0, chain=chain, words=words))
+    assert spans(8.0, chain) == [("phone", start, start + 6)]
+    assert spans(11.0, chain) == []
+    chain[0, 0] = 1.5
+    assert spans(8.0, chain) == []
+    fitted = fit(make_docs([(i, "Order 12345678 of +1 (482) 555-7163, +1 (482) 555-7163.") for i in range(60)]))
+    assert fitted.alone == np.log(61 / 121) and fitted.skip == np.log(61 / 130)
+    assert fitted.chain[4, 4] > 1
 
 
 def test_user_names_are_told_from_words(make_docs):

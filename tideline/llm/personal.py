@@ -19,12 +19,11 @@ from tideline.llm.spans import Span, digest, free_of, joined
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
-#: Documents that the field's weights are estimated on at most.
-SAMPLE_ROWS = 20_000
 #: Each word is counted in one slot of either half of a table, which is as large for any corpus.
-SLOTS = 1 << 19
+SLOTS = 1 << 18
 #: Distinct words that a task holds before it adds them to its slots.
 HELD_WORDS = 200_000
+SUMS = ("documents", "plain_words", "marked_words", "users", "users_again", "found", "found_again", "plain_numbers", "other")
 
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -111,11 +110,17 @@ class Words:
 
 @dataclass(frozen=True)
 class Field:
-    """Log-potentials of the random field."""
+    """Log-potentials of the random field.
+
+    `alone` is the log-odds that a number is none, `skip` the log-share of found numbers that are
+    repeated, and `alike` the log-odds that equal mentions are of one kind. `chain` says for each
+    two labels how much oftener than by chance they stand side by side.
+    """
 
     alone: float
     skip: float
-    chain: float
+    alike: float
+    chain: np.ndarray
     words: Words
 
 
@@ -132,20 +137,38 @@ def _similar(number: str, kind: str, found: str) -> bool:
     return bool(national) and (number.lstrip("0") == national or (len(national) >= 7 and number.endswith(national)))
 
 
-def marginals(unary: np.ndarray, edges: list[tuple[int, int, float]], rounds: int = 20) -> np.ndarray:
+def _agreeing(a: str, b: str) -> int:
+    """How many digits two numbers share at their ends."""
+    return next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
+
+
+def _neighbours(text: str, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Which of the ordered spans stand side by side, by index; -1 is any other word."""
+    word_in = lambda start, end: any(c.isalnum() for c in text[max(start, 0) : end])
+    for i in range(len(spans) + 1):
+        if 0 < i < len(spans) and spans[i][0] - spans[i - 1][1] <= 3:
+            yield i - 1, i
+        else:
+            if i and word_in(spans[i - 1][1], spans[i - 1][1] + 3):
+                yield i - 1, -1
+            if i < len(spans) and word_in(spans[i][0] - 3, spans[i][0]):
+                yield i, -1
+
+
+def marginals(unary: np.ndarray, edges: list[tuple[int, int, int]], potentials: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Label probabilities of each node by loopy sum-product message passing.
 
-    An edge (i, j, w) favours equal labels by `w` in log-odds. Messages are damped, so that
-    loops settle.
+    An edge (i, j, t) weighs each two labels by the symmetric table `potentials[t]`. Messages are
+    damped, so that loops settle.
     """
-    ends = np.array([e[:2] for e in edges], dtype=int).reshape(-1, 2)
+    ends = np.array(edges, dtype=int).reshape(-1, 3)
     source, target = np.r_[ends[:, 0], ends[:, 1]], np.r_[ends[:, 1], ends[:, 0]]
-    weight = np.tile([e[2] for e in edges], 2)[:, None]
+    weight = potentials[np.tile(ends[:, 2], 2)]
     sent, belief = np.zeros((len(source), unary.shape[1])), unary
-    for _ in range(rounds):
+    for _ in range(rounds if edges else 0):
         # An edge's reverse stands half the table away; what it said is not sent back.
         out = belief[source] - np.roll(sent, len(edges), axis=0)
-        new = np.logaddexp(out + weight, np.logaddexp.reduce(out, axis=1, keepdims=True))
+        new = np.logaddexp.reduce(out[:, None, :] + weight, axis=2)
         sent = (sent + new - new.max(1, keepdims=True)) / 2
         belief = unary.copy()
         np.add.at(belief, target, sent)
@@ -156,11 +179,11 @@ def marginals(unary: np.ndarray, edges: list[tuple[int, int, float]], rounds: in
 def consistent_spans(text: str, base: list[Span], field: Field) -> list[Span]:
     """Mentions that no pattern finds but that repeat one found elsewhere in the text.
 
-    Nodes are the spans found, whose labels are fixed, numbers similar to one of them, and words
-    equal to an address's user name; how common such a word is tells names from words such as
-    "support". Neighbours in the text form the chain, and similar mentions, however
-    far apart, are joined by skip edges. All other tokens are fixed to "none" and cut the chain,
-    so leaving them out changes no probability.
+    Nodes are numbers similar to one found and words equal to an address's user name. A number's
+    evidence is how many digits agree, as each agrees by chance once in ten times; a word's is how
+    common it is, which tells names from words such as "support". Neighbours in the text form the
+    chain, and equal nodes, however far apart, are joined by skip edges. The labels of spans found
+    and of all other words are fixed, so what they say to their neighbours is added to these.
     """
     seen = list(dict.fromkeys((kind, _user(text[s:e]) if kind == "email" else NOT_DIGIT.sub("", text[s:e])) for kind, s, e in base))
     names = {key: j for j, (kind, key) in enumerate(seen) if kind == "email" and key}
@@ -169,102 +192,107 @@ def consistent_spans(text: str, base: list[Span], field: Field) -> list[Span]:
         if kind != "email":
             for tail in {key[-7:], _national(key)[-7:] if kind == "phone" else key[-7:]}:
                 by_tail.setdefault(tail, []).append(j)
-    links: dict[tuple[int, int], set[int]] = {}
-    users: dict[tuple[int, int], str] = {}
+    # Of each node: its text, and the evidence for each kind that it may be.
+    nodes: dict[tuple[int, int], tuple[str, dict[str, float]]] = {}
     free = free_of(base)
     if by_tail:
         for m in NUMBER.finditer(text):
             key = NOT_DIGIT.sub("", m[0])
             if len(key) <= 19 and free(*m.span()):
                 alike = {j for tail in {key[-7:], key.lstrip("0")[-7:]} for j in by_tail.get(tail, ()) if _similar(key, *seen[j])}
-                if alike:
-                    links[m.span()] = alike
+                for kind, found in (seen[j] for j in sorted(alike)):
+                    evidence = nodes.setdefault(m.span(), (key, {"none": field.alone}))[1]
+                    evidence[kind] = max(evidence.get(kind, -np.inf), field.skip + _agreeing(key, found) * np.log(10))
     if names:
         for start, end, key in _users_again(text, names, free):
-            if (start, end) not in links:
-                users[start, end] = key
-    if not links and not users:
+            nodes.setdefault((start, end), (key, {"none": 0.0, "email": field.words.odds(key)}))
+    if not nodes:
         return []
-    others = sorted([*links, *users])
-    unary = np.zeros((len(others) + len(seen), len(LABELS)))
-    unary[: len(others), 0] = field.alone
-    unary[len(others) :] = -30.0
-    for j, (kind, _) in enumerate(seen):
-        unary[len(others) + j, LABELS.index(kind)] = 0.0
+    others = sorted(nodes)
+    unary = np.full((len(others), len(LABELS)), -1e3)
+    edges, last = [], {}
     for i, span in enumerate(others):
-        if span in users:
-            unary[i] = -30.0
-            unary[i, [0, LABELS.index("email")]] = 0.0, field.words.odds(users[span])
-    edges = [(i, len(others) + j, field.skip) for i, span in enumerate(others) for j in sorted(links.get(span, ()))]
-    edges += [(i, i + 1, field.chain) for i, (a, b) in enumerate(zip(others, others[1:])) if b[0] - a[1] <= 3]
-    best = marginals(unary, edges).argmax(1)
+        key, evidence = nodes[span]
+        unary[i, [LABELS.index(k) for k in evidence]] = list(evidence.values())
+        if key in last:
+            edges.append((last[key], i, 0))
+        last[key] = i
+    places = sorted([(*span, i, 0) for i, span in enumerate(others)] + [(s, e, -1, LABELS.index(kind)) for kind, s, e in base])
+    for a, b in _neighbours(text, [p[:2] for p in places]):
+        (i, label), (j, other) = places[a][2:], places[b][2:] if b >= 0 else (-1, 0)
+        if i >= 0 and j >= 0:
+            edges.append((i, j, 1))
+        elif i >= 0:
+            unary[i] += field.chain[other]
+        elif j >= 0:
+            unary[j] += field.chain[label]
+    best = marginals(unary, edges, np.stack([field.alike * np.eye(len(LABELS)), field.chain])).argmax(1)
     return [(LABELS[best[i]], *span) for i, span in enumerate(others) if best[i]]
 
 
-def count_words(docs: DataFrame, text_col: str = "text") -> Words:
-    """Count over all documents how common each word is, and how often users are named again."""
+def fit(docs: DataFrame, text_col: str = "text") -> Field:
+    """Estimate the potentials, and how common each word is, from all documents."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # After the slots: documents, plain words, marked words, marked user names, those named again.
-        count, held = np.zeros(2 * SLOTS + 5, dtype=np.int64), Counter()
+        slots, held, sums = np.zeros(2 * SLOTS, dtype=np.int64), Counter(), Counter()
+        beside = np.zeros((len(LABELS),) * 2, dtype=np.int64)
 
         def put() -> None:
             for word, n in held.items():
-                count[[*_slots(word), 2 * SLOTS + 1 + _marked(word)]] += n
+                slots[list(_slots(word))] += n
+                sums["marked_words" if _marked(word) else "plain_words"] += n
             held.clear()
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                base = [span for span in pattern_spans(text or "") if span[0] == "email"] if "@" in (text or "") else []
-                users = {_user(text[s:e]) for _, s, e in base}
-                held.update(set(WORD.findall((text or "").lower())) - users)
+                text = text or ""
+                base = sorted(pattern_spans(text), key=lambda x: x[1:])
+                free = free_of(base)
+                users = {_user(text[s:e]) for kind, s, e in base if kind == "email"}
                 marked = {u for u in users if _marked(u)}
-                again = {u for _, _, u in _users_again(text, marked, free_of(base))} if marked else ()
-                count[[-5, -2, -1]] += 1, len(marked), len(again)
+                words = WORD.findall(text.lower())
+                held.update(set(words) - users)
+                keys = [(NOT_DIGIT.sub("", text[s:e]), kind) for kind, s, e in base if kind != "email"]
+                kinds = len(set(keys))
+                sums.update(
+                    documents=1,
+                    users=len(marked),
+                    users_again=len({u for _, _, u in _users_again(text, marked, free)}) if marked else 0,
+                    found=len(keys),
+                    found_again=len(keys) - kinds,
+                    plain_numbers=sum(7 <= len(NOT_DIGIT.sub("", m[0])) <= 19 and free(*m.span()) for m in NUMBER.finditer(text)),
+                    other=kinds - len({key for key, _ in keys}),
+                )
+                beside[0, 0] += 2 * max(len(words) - len(base), 0)
+                for i, j in _neighbours(text, [span[1:] for span in base]) if base else ():
+                    a, b = LABELS.index(base[i][0]), LABELS.index(base[j][0]) if j >= 0 else 0
+                    beside[a, b] += 1
+                    beside[b, a] += 1
                 if len(held) > HELD_WORDS:
                     put()
         put()
+        count = np.r_[slots, [sums[k] for k in SUMS], beside.ravel()]
         at = np.flatnonzero(count)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(count[at])], names=["slot", "n"])
 
     seen = docs.select(text_col).mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    count = np.zeros(2 * SLOTS + 5)
+    count = np.zeros(2 * SLOTS + len(SUMS) + len(LABELS) ** 2)
     count[seen["slot"].to_numpy(dtype="int64")] = seen["n"].to_numpy(dtype="int64")
-    rows, plain, marked, users, again = count[-5:]
+    slots, sums, beside = np.split(count, [2 * SLOTS, 2 * SLOTS + len(SUMS)])
+    n = dict(zip(SUMS, sums.tolist()))
     # What rare words add to every slot is taken off. A word never seen counts as one document, dealt by kind of word.
-    shares, rows = np.maximum(count[:-5] - np.median(count[:-5]), 0), max(rows, 1)
-    rare = (marked + 1) / (plain + marked + 20)
-    return Words((shares / rows).astype("float32"), ((1 - rare) / rows, rare / rows), (again + 1) / (users + 10))
-
-
-def fit(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> Field:
-    """Estimate the potentials on at most `sample_rows` documents, chosen by a hash of their id.
-
-    `skip` is the log-odds that similar mentions found by patterns are of one kind, `chain` the
-    same for neighbours, and `alone` the log-odds that a number found by no pattern is none.
-    """
-
-    @pandas_udf("struct<same:long,other:long,near:long,far:long,found:long,plain:long>")
-    def counted(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts.fillna(""):
-            spans = sorted(pattern_spans(text), key=lambda x: x[1])
-            keys = [NOT_DIGIT.sub("", text[s:e]) for _, s, e in spans]
-            kinds: dict[str, set[str]] = {}
-            for (kind, _, _), key in zip(spans, keys):
-                kinds.setdefault(key, set()).add(kind)
-            same = len(spans) - len(kinds)
-            near = [a[0] == b[0] for a, b in zip(spans, spans[1:]) if b[1] - a[2] <= 3]
-            free = free_of(spans)
-            plain = sum(7 <= len(NOT_DIGIT.sub("", m[0])) <= 19 and free(*m.span()) for m in NUMBER.finditer(text))
-            rows.append((same, sum(len(k) - 1 for k in kinds.values()), sum(near), len(near) - sum(near), len(spans), plain))
-        return pd.DataFrame(rows, columns=["same", "other", "near", "far", "found", "plain"])
-
-    sample = docs.where(F.col(id_col).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows).distinct()
-    sums = docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select(counted(F.col(text_col)).alias("c")).select("c.*")
-    n = sums.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums.columns]).first()
-    odds = lambda a, b: float(np.log((a + 20) / (b + 1)))
-    return Field(alone=min(odds(n["plain"], n["found"]), 2.0), skip=min(max(odds(n["same"], n["other"]), 3.0), 6.0), chain=min(max(odds(n["near"], n["far"]), 0.0), 1.0), words=count_words(docs, text_col))
+    rows, rare = max(n["documents"], 1), (n["marked_words"] + 1) / (n["plain_words"] + n["marked_words"] + 20)
+    shares = (np.maximum(slots - np.median(slots), 0) / rows).astype("float32")
+    words = Words(shares, ((1 - rare) / rows, rare / rows), (n["users_again"] + 1) / (n["users"] + 10))
+    beside = beside.reshape((len(LABELS),) * 2)
+    chance = np.outer(beside.sum(0), beside.sum(0)) / max(beside.sum(), 1)
+    return Field(
+        alone=float(np.log((n["plain_numbers"] + 1) / (n["found"] + 1))),
+        skip=float(np.log((n["found_again"] + 1) / (n["found"] + 10))),
+        alike=float(np.log((n["found_again"] + 1) / (n["other"] + 1))),
+        chain=np.log((beside + 1) / (chance + 1)),
+        words=words,
+    )
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -274,7 +302,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     the random field labels, in the same order (kind, then start). A null text counts as empty.
     Rows stay as they are, repeated or without an id.
     """
-    field = fit(docs, text_col, id_col)
+    field = fit(docs, text_col)
     schema = ", ".join([*[f"n_{k} long" for k in KINDS], "base_sha256 string", "spans string"])
 
     @pandas_udf(schema)
@@ -297,7 +325,7 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     All rows and columns stay; null texts stay null. Overlapping spans are masked as one, under
     the first one's kind.
     """
-    field = fit(docs, text_col, id_col)
+    field = fit(docs, text_col)
 
     @pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
