@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 from tideline.llm.personal import SLOTS, Field, Words, consistent_spans, find_personal_data, fit, mask_personal_data, passes_luhn, pattern_spans
-from tideline.llm.secret_scan import find_secrets, known_spans, randomness
+from tideline.llm.secret_scan import find_secrets, known_spans, randomness, written_text
 
 
 def digits(s):
@@ -114,3 +114,10 @@ def test_random_strings_are_told_from_words(make_docs):
     assert sum(hits) >= 26
     assert all(got[i] == "" for i in (*range(100, 130), 200))
     assert randomness("a" * 30)[1] < 0.01
+
+
+def test_written_text_is_counted_over_all_documents(spark):
+    docs = spark.range(6001).selectExpr("id doc_id", "if(id % 2 = 0, 'ab', 'ac') text")
+    model = np.exp(written_text(docs)[ord("a")])
+    total = 6001 + 256 * 0.02
+    assert np.allclose(model[[ord("b"), ord("c")]], [3001.02 / total, 3000.02 / total], rtol=1e-6, atol=0)

@@ -35,8 +35,6 @@ ALPHABETS = {
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 PLACES = {name: {c: i for i, c in enumerate(letters)} for name, letters in ALPHABETS.items()}
-#: Documents that the model of written text is counted on at most.
-SAMPLE_ROWS = 5_000
 
 
 def known_spans(text: str) -> list[Span]:
@@ -79,8 +77,8 @@ def randomness(token: str) -> tuple[str, float]:
     return name, min(uniform, runs, serial)
 
 
-def written_text(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Log-probability of each byte after another in written text, from at most `sample_rows` documents.
+def written_text(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """Log-probability of each byte after another in written text, from all documents.
 
     Strings long enough to be tested themselves are left out.
     """
@@ -94,8 +92,7 @@ def written_text(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
         at = np.flatnonzero(count)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(count[at])], names=["pair", "n"])
 
-    sample = docs.where(F.col(id_col).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows).distinct()
-    texts = docs.select(id_col, text_col).join(F.broadcast(sample), id_col).select(F.col(text_col).cast("binary"))
+    texts = docs.select(F.col(text_col).cast("binary"))
     seen = texts.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     count = np.full(1 << 16, 0.02)
     count[seen["pair"].to_numpy(dtype="int64")] += seen["n"].to_numpy(dtype="int64")
@@ -131,7 +128,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ordered by start, then kind. A null text counts as empty. Rows stay as they are, repeated or
     without an id.
     """
-    model = written_text(docs, text_col, id_col)
+    model = written_text(docs, text_col)
 
     @pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
     def found(texts: pd.Series) -> pd.DataFrame:
