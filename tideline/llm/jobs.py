@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.llm import mixing, packing, personal, quality, repeats, secret_scan, sharding, simhash, vectors
+from tideline.llm import embedding_dedup, mixing, packing, personal, quality, repeats, secret_scan, sharding, simhash, vectors
 from tideline.sources.tables import read_table
 
 
@@ -58,3 +58,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is covered by 400-byte strings that occur more than once."""
     return repeats.repeat_report(read_table(spark, data_dir, "documents"), width=400)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vectors each vector nearly equals, and the group they form."""
+    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.95)
