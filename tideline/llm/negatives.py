@@ -20,7 +20,9 @@ LEVELS = (4, 16)
 #: Anchors that one task compares, and the least and most rows it compares them with.
 ANCHOR_ROWS, LEAST_ROWS, MOST_ROWS = 8192, 8192, 262_144
 #: Rows and anchors whose bounds are held at once.
-ROW_CHUNK, ANCHOR_CHUNK = 4096, 512
+ROW_CHUNK, ANCHOR_CHUNK = 4096, 1024
+#: Share of pairs left from which one product of matrices is cheaper than scoring pairs one by one.
+DENSE = 0.02
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -34,25 +36,20 @@ def _summary(x: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([p.mean(1) for p in parts], 1) * scale, np.stack([p.std(1) for p in parts], 1) * scale
 
 
-def _best_in_range(anchors: np.ndarray, rows: np.ndarray, ids: np.ndarray, allowed: np.ndarray, low: np.ndarray, high: np.ndarray, k: int):
-    """Per anchor the `k` best allowed rows that score from `low` to `high`: (anchor, row, score) arrays.
-
-    A row is scored only if its bounds overlap the wanted range and its upper bound reaches the
-    k-th best lower bound among rows that are sure to lie in the range.
-    """
+def _scores(anchors: np.ndarray, rows: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Inner products of `anchors` and `rows`; NaN where the pair isn't `wanted` or its bounds miss `low` to `high`."""
     slack = 1e-9 * (1 + np.linalg.norm(anchors, axis=1)[:, None] * np.linalg.norm(rows, axis=1).max(initial=0))
-    open_, floor = allowed.copy(), low[:, None] - slack
+    left = wanted
     for segments in LEVELS:
         (am, ad), (rm, rd) = _summary(anchors, segments), _summary(rows, segments)
         middle, spread = am @ rm.T, ad @ rd.T + slack
-        least, most = middle - spread, middle + spread
-        sure = np.where(open_ & (least >= low[:, None]) & (most <= high[:, None]), least, -np.inf)
-        if sure.shape[1] >= k:
-            floor = np.maximum(floor, np.partition(sure, -k, axis=1)[:, -k][:, None])
-        open_ &= (most >= floor) & (least <= high[:, None] + slack)
-    a, r = np.nonzero(open_)
-    score = np.concatenate([np.einsum("ij,ij->i", anchors[a[i : i + 65536]], rows[r[i : i + 65536]]) for i in range(0, len(a), 65536)] or [np.empty(0)])
-    return a, r, score
+        left = left & (middle + spread >= low[:, None]) & (middle - spread <= high[:, None])
+    if left.mean() > DENSE:
+        return np.where(left, anchors @ rows.T, np.nan)
+    out = np.full(left.shape, np.nan)
+    a, r = np.nonzero(left)
+    out[a, r] = np.einsum("ij,ij->i", anchors[a], rows[r])
+    return out
 
 
 def _top(groups: list[np.ndarray], ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
@@ -71,24 +68,35 @@ def _compare(k: int, same_label: bool) -> Callable[[pd.DataFrame, pd.DataFrame],
     columns = ["anchor_id", "positive_id", "positive_score", "id", "score"]
 
     def compare(anchors: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for i in range(0, len(anchors) if len(rows) else 0, ANCHOR_CHUNK):
+        found, anchors = [], anchors.sort_values("id")
+        # A few rows first: their best scores spare most of the others.
+        cuts = [0, *range(min(256, len(rows)), len(rows), ROW_CHUNK), len(rows)]
+        shelf = [(rows["id"].to_numpy()[s:e], rows["label"].to_numpy()[s:e], _matrix(rows["v"].iloc[s:e])) for s, e in zip(cuts, cuts[1:]) if e > s]
+        for i in range(0, len(anchors) if shelf else 0, ANCHOR_CHUNK):
             part = anchors.iloc[i : i + ANCHOR_CHUNK]
-            q, best = _matrix(part["v"]), None
-            who, label, low, high = (part[c].to_numpy() for c in ("id", "label", "low", "high"))
-            for j in range(0, len(rows), ROW_CHUNK):
-                some = rows.iloc[j : j + ROW_CHUNK]
-                ids, labels = some["id"].to_numpy(), some["label"].to_numpy()
+            # An anchor has one row for each of its positives and is scored once for all of them.
+            who, first, count = np.unique(part["id"].to_numpy(), return_index=True, return_counts=True)
+            q, label = _matrix(part["v"].iloc[first]), part["label"].to_numpy()[first]
+            floor, high = part["low"].to_numpy().copy(), part["high"].to_numpy()
+            best = (np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))
+            for ids, labels, x in shelf:
                 equal = label[:, None] == labels
-                allowed = equal & (who[:, None] != ids) if same_label else ~equal
-                a, r, score = _best_in_range(q, _matrix(some["v"]), ids, allowed, low, high, k)
-                fits = (score >= low[a]) & (score <= high[a])
-                new = (a[fits], ids[r[fits]], score[fits])
-                best = new if best is None else tuple(map(np.concatenate, zip(best, new)))
+                wanted = equal & (who[:, None] != ids) if same_label else ~equal
+                least, most = np.minimum.reduceat(floor, first), np.maximum.reduceat(high, first)
+                scores = _scores(q, x, wanted, least, most)
+                a, r = np.nonzero((scores >= least[:, None]) & (scores <= most[:, None]))
+                times = count[a]
+                row = np.repeat(first[a] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                r, score = np.repeat(r, times), np.repeat(scores[a, r], times)
+                fits = (score >= floor[row]) & (score <= high[row])
+                best = tuple(map(np.concatenate, zip(best, (row[fits], ids[r[fits]], score[fits]))))
                 keep = _top([best[0]], best[1], best[2], k)
                 best = tuple(b[keep] for b in best)
-            a, ids, score = best
-            found.append(pd.DataFrame(dict(zip(columns, (who[a], part["positive_id"].to_numpy()[a], part["positive_score"].to_numpy()[a], ids, score)))))
+                held = np.bincount(best[0], minlength=len(part))
+                full = held == k
+                floor[full] = best[2][np.cumsum(held)[full] - 1]
+            row, ids, score = best
+            found.append(pd.DataFrame(dict(zip(columns, (part["id"].to_numpy()[row], part["positive_id"].to_numpy()[row], part["positive_score"].to_numpy()[row], ids, score)))))
         return pd.concat(found) if found else pd.DataFrame({c: [] for c in columns})
 
     return compare
