@@ -50,6 +50,32 @@ def test_mixture_meets_targets(make_docs, monkeypatch, range_rows):
     assert total == mixing.mixture(docs).agg(F.sum("taken")).first()[0]
 
 
+def taken_by_source(docs):
+    got = mixing.mixture(docs).groupBy("source_size").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max("size").alias("longest"))
+    return {r["source_size"]: (r["taken"], r["target"], r["longest"]) for r in got.collect()}
+
+
+def test_target_just_below_a_whole_pass(make_docs):
+    rows = [(i, " ".join(["w"] * 10), "a") for i in range(10)]
+    rows += [(100 + i, " ".join(["w"] * 10), "b") for i in range(25)]
+    rows += [(200 + i, " ".join(["w"] * (10 if i else 9)), "c") for i in range(25)]
+    got = taken_by_source(make_docs(rows))
+    assert got[100][1] == pytest.approx(99.83, abs=0.01)
+    assert {size: taken for size, (taken, _, _) in got.items()} == {size: round(target) for size, (_, target, _) in got.items()}
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_random_sizes_come_near_targets(make_docs, monkeypatch, seed):
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 20)
+    rng = random.Random(seed)
+    rows = []
+    for source in "abcd"[: rng.randint(1, 4)]:
+        signs = "#$% " * rng.choice([0, 9])
+        rows += [(None if source == "a" else len(rows), signs + " ".join([f"w{i}"] * rng.randint(0, 30)), source) for i in range(rng.randint(1, 200))]
+    for size, (taken, target, longest) in taken_by_source(make_docs(rows)).items():
+        assert abs(taken - target) <= longest, (size, taken, target)
+
+
 def test_empty_table(make_docs):
     docs = make_docs([(1, None), (2, "")])
     assert [r["taken"] for r in mixing.mixture(docs).collect()] == [0, 0]

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows of one source that may share a key range; only the range holding the cut is sorted.
+#: Rows of one source that may be sorted together to find where its sampling ends.
 RANGE_ROWS = 20_000
+#: Bits of a key's place among all keys, and bits by which each search for the end narrows it down.
+PLACE_BITS, STEP_BITS = 48, 12
 #: Sources up to this number are broadcast to the documents; beyond it they are joined by key.
 BROADCAST_SOURCES = 200_000
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,10 +25,10 @@ def quality_weight(text: Column) -> Column:
     return F.coalesce(F.greatest(F.lit(0.05), 1 - 4 * symbols / F.greatest(F.length(text), F.lit(1))), F.lit(1.0))
 
 
-def sampling_key(row_id: Column, weight: Column) -> Column:
-    """An exponential variable of rate `weight`, drawn from a hash of the id: small keys are taken first."""
-    u = (F.shiftrightunsigned(F.xxhash64(row_id, F.lit("mix")), 11) + 0.5) / float(1 << 53)
-    return -F.log(u) / weight
+def sampling_key(row_id: Column, text: Column) -> Column:
+    """An exponential variable whose rate is the text's quality, drawn from a hash of id and text: small keys are taken first."""
+    u = (F.shiftrightunsigned(F.xxhash64(row_id, text, F.lit("mix")), 11) + 0.5) / float(1 << 53)
+    return -F.log(u) / quality_weight(text)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), budget: float = 1.0, most_epochs: int = 3) -> DataFrame:
@@ -50,42 +52,56 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0
     return s.withColumn("level", level).select("source", "source_size", F.least("cap", F.coalesce(F.col("level") * F.col("w"), F.col("cap"))).alias("target"))
 
 
+def _sharing(rows: DataFrame, ends: DataFrame, shift: int) -> DataFrame:
+    """Rows of `rows` whose place begins with the `prefix` of their source; `shift` bits follow it."""
+    bounded = F.broadcast(ends) if ends.count() <= BROADCAST_SOURCES else ends
+    return rows.join(bounded, F.col("source").eqNullSafe(F.col("s")) & (F.shiftright("place", shift) == F.col("prefix")))
+
+
+def _running(by: str) -> Column:
+    """Words of the source's earlier rows in the order of `by`."""
+    return F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy(by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def mix_plan(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Where sampling stops in each source.
 
-    `rows` has `source`, `row_id`, `size` and `key`. Returns per source: `epochs` (times that
-    every document is taken), and the document at which the next, partial pass ends (`cut_key`,
-    `cut_id`) with the words taken of it (`cut_words`). Sizes are first summed by key range, and
-    only the range in which the budget ends is sorted, so a source of any size is spread over
-    tasks.
+    `rows` has `source`, `size` and `key`. Returns per source: `epochs` (times that every document
+    is taken), and the key at which the next, partial pass ends (`cut_key`) with the words taken
+    of the document there (`cut_words`). Words are summed by the first bits of the key's place;
+    the stretch in which the pass ends is parted again until it is short enough to sort. So no
+    task holds a source, however large it is or however its keys are spread.
     """
-    t = targets.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
-    t = t.withColumn("left", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
-    ranges = max(1, rows.count() // RANGE_ROWS) * 4
-    in_range = F.floor((1 - F.exp(-F.col("key"))) * ranges).alias("range")
-    ranged = rows.select("source", "row_id", "size", "key", in_range)
-    sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("words"))
-    before = F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    reached = sums.withColumn("before", before).join(t.select(F.col("source").alias("s"), "left"), F.col("source").eqNullSafe(F.col("s")))
-    ending = reached.where("before <= left and left < before + words").select(F.col("source").alias("s"), F.col("range").alias("r"), (F.col("left") - F.col("before")).alias("room"))
-    last = ranged.join(ending, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
-    ties = last.groupBy("source", "key", "row_id").agg(F.sum("size").alias("size"), F.count("*").alias("rows"), F.first("room").alias("room"))
-    gone = F.coalesce(F.sum("size").over(Window.partitionBy("source").orderBy("key", "row_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    cut = ties.withColumn("gone", gone).where("gone <= room and room < gone + size")
-    cut = cut.select(F.col("source").alias("s"), F.col("key").alias("cut_key"), F.col("row_id").alias("cut_id"), F.floor((F.col("room") - F.col("gone")) / F.col("rows")).alias("cut_words"))
-    return t.join(cut, F.col("source").eqNullSafe(F.col("s")), "left").select("source", "source_size", "target", "epochs", "cut_key", "cut_id", "cut_words")
-
-
-def _partial_words(size: Column, key: Column, row_id: Column) -> Column:
+    whole = F.round("target").cast("long")
+    t = targets.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(whole / F.col("source_size"))).otherwise(0).cast("long"))
+    t = t.withColumn("left", whole - F.col("epochs") * F.col("source_size"))
+    placed = rows.withColumn("place", F.floor(F.col("key") / (F.col("key") + 1) * float(1 << PLACE_BITS)).cast("long"))
+    shift = PLACE_BITS
+    ends = t.select(F.col("source").alias("s"), F.lit(0).cast("long").alias("prefix"), F.col("left").alias("room")).checkpoint()
+    while shift > 0:
+        inside, shift = _sharing(placed, ends, shift), shift - STEP_BITS
+        sums = inside.groupBy("source", "room", F.shiftright("place", shift).alias("next")).agg(F.sum("size").alias("words"), F.count("*").alias("n"))
+        here = sums.withColumn("gone", _running("next")).where("gone <= room and room < gone + words")
+        found = here.select(F.col("source").alias("s"), F.col("next").alias("prefix"), (F.col("room") - F.col("gone")).alias("room"), "n").checkpoint()
+        ends = found.drop("n")
+        if (found.agg(F.max("n")).first()[0] or 0) <= RANGE_ROWS:
+            break
+    last = _sharing(placed, ends, shift).groupBy("source", "key", "room").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
+    cut = last.withColumn("gone", _running("key")).where("gone <= room and room < gone + words")
+    cut = cut.select(F.col("source").alias("s"), F.col("key").alias("cut_key"), F.floor((F.col("room") - F.col("gone")) / F.col("rows")).alias("cut_words"))
+    return t.join(cut, F.col("source").eqNullSafe(F.col("s")), "left").select("source", "source_size", "target", "epochs", "cut_key", "cut_words")
+
+
+def _partial_words(size: Column, key: Column) -> Column:
     """Words of a document that the partial pass takes."""
-    ahead = (key < F.col("cut_key")) | ((key == F.col("cut_key")) & (row_id < F.col("cut_id")))
-    at = (key == F.col("cut_key")) & (row_id == F.col("cut_id"))
-    return F.coalesce(F.when(ahead, size).when(at, F.least(size, F.col("cut_words"))), F.lit(0)).cast("long")
+    at_cut = F.least(size, F.col("cut_words"))
+    return F.coalesce(F.when(key < F.col("cut_key"), size).when(key == F.col("cut_key"), at_cut), F.lit(0)).cast("long")
 
 
 def _sampled(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    row_id = F.coalesce(F.col(id_col), F.lit(-1)).cast("long")
-    return docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), row_id.alias("row_id"), word_count(F.col(text_col)).alias("size"), sampling_key(row_id, quality_weight(F.col(text_col))).alias("key"))
+    return docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), sampling_key(F.col(id_col), F.col(text_col)).alias("key")
+    )
 
 
 def _plan_of(rows: DataFrame, **how) -> DataFrame:
@@ -99,13 +115,14 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
 
     Whole passes over a source come first; the rest of its target is drawn by sampling keys
     weighted by quality, and the last document drawn is cut where the target is met. Null
-    texts have size 0 and are never taken; null sources form one source; repeated rows share
-    one key and are cut alike. `how` goes to `source_targets`. The draw depends on ids alone,
-    so reruns agree.
+    texts have size 0 and are never taken; null sources form one source. The draw depends on id
+    and text alone, so reruns agree and rows without an id are drawn by their texts. Rows equal
+    in both share one key: where the cut falls on them, each gives the same number of words.
+    `how` goes to `source_targets`.
     """
     rows = _sampled(docs, id_col, text_col, source_col).checkpoint()
     both = rows.join(_plan_of(rows, **how), F.col("source").eqNullSafe(F.col("plan_source")))
-    taken = F.col("epochs") * F.col("size") + _partial_words(F.col("size"), F.col("key"), F.col("row_id"))
+    taken = F.col("epochs") * F.col("size") + _partial_words(F.col("size"), F.col("key"))
     return both.select(F.col("id").alias(id_col), "size", "source_size", F.col("target").cast("double").alias("target"), taken.cast("long").alias("taken"))
 
 
@@ -116,10 +133,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     Texts stay where they are read: only ids, sizes and keys are shuffled.
     """
     plan = _plan_of(_sampled(docs, id_col, text_col, source_col).checkpoint(), **how)
-    row_id = F.coalesce(F.col(id_col), F.lit(-1)).cast("long")
-    whole = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), row_id.alias("row_id"), word_count(F.col(text_col)).alias("size"), sampling_key(row_id, quality_weight(F.col(text_col))).alias("key"))
+    whole = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), word_count(F.col(text_col)).alias("size"), sampling_key(F.col(id_col), F.col(text_col)).alias("key"))
     both = whole.join(plan, F.col(f"doc.{source_col}").eqNullSafe(F.col("plan_source")))
-    part = both.withColumn("part", _partial_words(F.col("size"), F.col("key"), F.col("row_id")))
+    part = both.withColumn("part", _partial_words(F.col("size"), F.col("key")))
     whole_copies = F.when(F.col("size") > 0, F.col("epochs") + F.when(F.col("part") == F.col("size"), 1).otherwise(0)).otherwise(0).cast("int")
     cut = F.when((F.col("part") > 0) & (F.col("part") < F.col("size")), F.array("part")).otherwise(F.array().cast("array<bigint>"))
     copies = part.withColumn("words", F.explode(F.concat(F.array_repeat(F.lit(None).cast("long"), whole_copies), cut)))
