@@ -62,12 +62,14 @@ def sessions(
     measures: dict[str, tuple[str, Column]] | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
+    last_col: str | None = None,
 ) -> DataFrame:
     """Group records into sessions: per key, consecutive times at most `gap` apart join.
 
     `t_col` is numeric (ms, or µs for timestamps). Returns one row per session with
     `session_start_t` (first time), `session_last_t` (last time) and the `measures`,
-    given as name -> (sum|count|max|min, column). Equal times always share a session.
+    given as name -> (sum|count|max|min, column). Equal times always share a session. With
+    `last_col`, a record lasts from `t_col` to `last_col`, as sessions found earlier do.
 
     The records are first reduced to one row per (key, time), which makes the order
     column unique; the previous time and the running session number are then two-level
@@ -77,10 +79,10 @@ def sessions(
     measures = measures or {"count": ("count", F.lit(1))}
     agg_for = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
     roll_for = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
-    points = df.groupBy(*keys, t_col).agg(*[agg_for[k](c).alias(f"__m_{n}") for n, (k, c) in measures.items()]).checkpoint()
+    points = df.groupBy(*keys, t_col).agg(F.max(last_col or t_col).alias("__last"), *[agg_for[k](c).alias(f"__m_{n}") for n, (k, c) in measures.items()]).checkpoint()
     bounds = bucket_bounds(points, t_col, rows_per_bucket, max_buckets)
     with_prev = prefix_aggregates(
-        points, t_col, {"__prev": ("max", F.col(t_col))}, partition_by=keys, inclusive=False, bounds=bounds
+        points, t_col, {"__prev": ("max", F.col("__last"))}, partition_by=keys, inclusive=False, bounds=bounds
     )
     starts = with_prev.withColumn(
         "__start", F.when(F.col("__prev").isNull() | (F.col(t_col) - F.col("__prev") > F.lit(gap)), 1).otherwise(0)
@@ -90,6 +92,6 @@ def sessions(
     )
     return numbered.groupBy(*keys, "__sid").agg(
         F.min(t_col).alias("session_start_t"),
-        F.max(t_col).alias("session_last_t"),
+        F.max("__last").alias("session_last_t"),
         *[roll_for[k](F.col(f"__m_{n}")).alias(n) for n, (k, _) in measures.items()],
     ).drop("__sid")
