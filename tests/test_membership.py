@@ -1,37 +1,28 @@
-"""Bloom-filter first launches against the exact job and a sequential filter."""
+"""Packed Bloom filters, and the first launches found with them against the exact job."""
 
 from __future__ import annotations
 
 from collections import Counter
 
-import numpy as np
-
-from tideline.operators.membership import _absent_in_order, filter_shape
+from tideline.operators.membership import FILTERS, remember, unseen
 from tideline.plans import clickstream
 
 
-def _sequential(h1, h2, m, k):
-    bits = np.zeros(m, dtype=bool)
-    out = []
-    for a, b in zip(h1, h2):
-        pos = [int((int(a) + i * int(b)) % (1 << 64) % m) for i in range(k)]
-        out.append(not all(bits[p] for p in pos))
-        for p in pos:
-            bits[p] = True
-    return out
-
+def test_filters_know_all_members_and_few_others(spark):
+    def members(low, high, group):
+        return spark.range(low, high).selectExpr(f"{group} as grp", "cast(id as string) as member")
 
-def test_vectorised_pass_equals_sequential_filter():
-    rng = np.random.default_rng(7)
-    m, k = filter_shape(300, 0.2)
-    h1 = rng.integers(0, 2**63, 900, dtype=np.uint64)
-    h2 = rng.integers(0, 2**63, 900, dtype=np.uint64) | np.uint64(1)
-    bits = np.zeros(m, dtype=bool)
-    got = []
-    for lo in range(0, 900, 250):
-        got += list(_absent_in_order(h1[lo : lo + 250], h2[lo : lo + 250], bits, k))
-    assert got == _sequential(h1, h2, m, k)
-    assert 0 < sum(got) < 900
+    old = members(0, 9000, "'a'").union(members(0, 50, "null")).union(spark.createDataFrame([("b", None)], "grp string, member string"))
+    filters = spark.createDataFrame([], FILTERS)
+    for low, high in ((0, 300), (300, 700), (700, 9000)):
+        part = old.where(f"coalesce(cast(member as int), 0) >= {low} and coalesce(cast(member as int), 0) < {high}")
+        filters = remember(unseen(part, filters, 500), filters, 500).checkpoint()
+    assert filters.select("size").distinct().count() > 1
+    assert unseen(old, filters, 500).count() <= 0.01 * 9051  # New members taken for known ones were never added.
+    new = members(10_000, 30_000, "'a'")
+    assert unseen(new, filters, 500).count() >= 0.98 * 20_000
+    assert unseen(members(50, 1000, "null"), filters, 500).count() >= 940
+    assert unseen(members(0, 100, "'b'"), filters, 500).count() >= 99
 
 
 def _check(spark, data_dir, **kw):
@@ -50,6 +41,5 @@ def test_subset_of_exact_within_error(spark, sf001, odd_dir):
         assert max(missing.values()) <= 0.03
 
 
-def test_tight_filters_stay_exact_rows(spark, sf001):
-    missing = _check(spark, sf001, expected_devices=1, fpp=0.2)
-    assert sum(missing.values()) > 0
+def test_small_first_filters(spark, sf001):
+    assert max(_check(spark, sf001, expected_devices=20, runs=7).values()) <= 0.03

@@ -1,127 +1,77 @@
-"""First-seen detection with compact Bloom-filter membership summaries.
-
-The approximate first-launch job keeps, per operating system, a Bloom filter of the
-devices seen so far and emits a launch when its device tests absent. A false positive
-makes a true first launch go missing; nothing outside the exact answer can appear.
-
-Spark form:
-
-1. Reduce to the exact first row per (os, device) (`first_rows`, combined map-side).
-   A device's later rows can never pass: once its first row has been tested its bits
-   are set, and a filter only gains bits. So filtering first rows in seq order gives
-   exactly what filtering every row in seq order would.
-2. Split each os's filter into independent per-bucket filters by a hash of the device,
-   shuffle once by (os, bucket) and count each bucket's devices with a window on the
-   same partitioning. Each filter is sized for its actual count, so the summary of an
-   os is bounded by its number of devices (never by the input size) and a hot os is
-   spread over many tasks.
-3. In each task, rows sorted by (os, bucket, seq) stream through `mapInPandas`; each
-   Arrow batch is tested against the filter in one vectorised step, honouring the
-   order within the batch.
+"""Compact memory of the members that each group has had: Bloom filters kept as a table of packed bits.
+
+A member's hash picks a block of its group's filter, one 64-bit word in it, and a few bits of that
+word. Each block is a row, so a filter can be as large as its group needs and no task holds it
+whole. A group that outgrows its filter gets a second one of a larger `size`, and so on, which
+keeps the share of wrong answers low however many members there are.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Target false-positive probability of a full filter; the share of first launches lost
-# while filling it stays below this.
-DEFAULT_FPP = 0.001
-DEFAULT_EXPECTED = 10_000
+from tideline.operators.enrich import sized_broadcast
+
+#: 64-bit words in a block, bits set for a member, and bits of filter for each expected member.
+WORDS, BITS_SET, BITS_PER_MEMBER = 512, 4, 24
+MEMBERS_PER_BLOCK = WORDS * 64 // BITS_PER_MEMBER
+FILTERS = "grp string, size int, block long, members long, words array<bigint>"
+
+
+def _hash(use: str) -> Column:
+    return F.xxhash64(F.lit(use), F.col("member"), F.col("member").isNull())
+
 
+def _block(size: Column, expected: int) -> Column:
+    """The member's block in a filter of `size`: each size has twice the blocks of the one before."""
+    blocks = F.lit(-(-expected // MEMBERS_PER_BLOCK)) * F.pow(F.lit(2), size).cast("long")
+    return F.pmod(_hash("block"), blocks)
 
-def filter_shape(n: int, fpp: float = DEFAULT_FPP) -> tuple[int, int]:
-    """(bits, hash count) of a Bloom filter for `n` members at false-positive rate `fpp`."""
-    n = max(int(n), 1)
-    bits = max(64, math.ceil(-n * math.log(fpp) / (math.log(2) ** 2)))
-    hashes = max(1, round(bits / n * math.log(2)))
-    return bits, hashes
 
+def _word() -> Column:
+    return F.pmod(_hash("word"), F.lit(WORDS)).cast("int")
 
-def _absent_in_order(h1: np.ndarray, h2: np.ndarray, bits: np.ndarray, k: int) -> np.ndarray:
-    """Test-and-insert members in order against `bits` (updated in place).
 
-    A member tests present when every one of its k bits was set before it, by earlier
-    members or by earlier batches; all members set their bits.
+def _bits() -> Column:
+    """The bits that the member sets in its word."""
+    places = F.transform(F.sequence(F.lit(0), F.lit(BITS_SET - 1)), lambda i: F.pmod(F.xxhash64(_hash("bit"), i), F.lit(64)).cast("int"))
+    return F.aggregate(places, F.lit(0).cast("long"), lambda bits, p: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), p)))
+
+
+def unseen(rows: DataFrame, filters: DataFrame, expected: int) -> DataFrame:
+    """Those of `rows` (with `grp` and `member`) whose member isn't in the group's filters.
+
+    A known member never passes. A new one is held back by mistake at a rate well under 1% for
+    each filter of its group.
     """
-    m = bits.size
-    n = h1.size
-    if n == 0:
-        return np.zeros(0, dtype=bool)
-    i = np.arange(k, dtype=np.uint64)
-    pos = ((h1[:, None].astype(np.uint64) + i[None, :] * h2[:, None].astype(np.uint64)) % np.uint64(m)).astype(np.int64)
-    flat = pos.ravel()
-    owner = np.repeat(np.arange(n, dtype=np.int64), k)
-    first = np.full(m, n, dtype=np.int64)
-    np.minimum.at(first, flat, owner)
-    first_setter = np.where(bits[flat], -1, first[flat]).reshape(n, k)
-    present = first_setter.max(axis=1) < np.arange(n)
-    bits[flat] = True
-    return ~present
-
-
-def _bloom_pass(group_cols: Sequence[str], fpp: float):
-    """mapInPandas function over rows sorted by (group, bucket, order)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, bits, k = None, None, 1
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            key = (pdf[group_cols[0]].fillna("\x00").astype(str) + "\x1f" + pdf[group_cols[1]].astype(str)).to_numpy(dtype=object)
-            change = np.ones(len(key), dtype=bool)
-            change[1:] = key[1:] != key[:-1]
-            starts = np.flatnonzero(change)
-            ends = np.append(starts[1:], len(pdf))
-            keep = np.zeros(len(pdf), dtype=bool)
-            h1_all = pdf["__h1"].to_numpy().astype(np.int64).view(np.uint64)
-            h2_all = pdf["__h2"].to_numpy().astype(np.int64).view(np.uint64) | np.uint64(1)
-            sizes = pdf["__n"].to_numpy()
-            for start, end in zip(starts, ends):
-                if key[start] != current:
-                    current = key[start]
-                    m, k = filter_shape(int(sizes[start]), fpp)
-                    bits = np.zeros(m, dtype=bool)
-                keep[start:end] = _absent_in_order(h1_all[start:end], h2_all[start:end], bits, k)
-            yield pdf[keep].drop(columns=["__b", "__n", "__h1", "__h2"])
-
-    return run
-
-
-def bloom_first_seen(
-    first_rows: DataFrame,
-    group: str,
-    member: str,
-    flat_schema: str,
-    order_col: str = "seq",
-    buckets: int | None = None,
-    expected_per_group: int = DEFAULT_EXPECTED,
-    fpp: float = DEFAULT_FPP,
-) -> DataFrame:
-    """Rows of `first_rows` (one per (group, member), all columns in `flat_schema`) whose
-    member tests absent in the group's Bloom filter when taken in `order_col` order.
-
-    `buckets` filters per group (default: the session's shuffle partitions) share the
-    group's members by hash; each is sized for max(its member count, its share of
-    `expected_per_group`).
+    sizes = sorted(r["size"] for r in filters.select("size").distinct().collect())
+    rows = rows.withColumns({"word": _word(), "bits": _bits()})
+    for size in sizes:
+        held = filters.where(F.col("size") == size).select(F.col("grp").alias("g"), F.col("block").alias("b"), "words")
+        place = F.col("grp").eqNullSafe(F.col("g")) & (_block(F.lit(size), expected) == F.col("b"))
+        known = F.get("words", F.col("word")).bitwiseAND(F.col("bits")) == F.col("bits")
+        rows = rows.join(held, place & known, "left_anti")
+    return rows.drop("word", "bits")
+
+
+def remember(members: DataFrame, filters: DataFrame, expected: int) -> DataFrame:
+    """`filters` with `members` added: distinct rows of `grp` and `member` that were `unseen` before.
+
+    `expected` members of a group fit into its first filter.
     """
-    spark = first_rows.sparkSession
-    b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = max(1, math.ceil(expected_per_group / b))
-    member_col = F.col(member).cast("string")
-    tagged = first_rows.withColumns(
-        {
-            "__b": F.pmod(F.xxhash64(member_col), F.lit(b)).cast("int"),
-            "__h1": F.xxhash64(member_col, F.lit("tideline-bloom-1")),
-            "__h2": F.xxhash64(member_col, F.lit("tideline-bloom-2")),
-        }
-    ).repartition(b, group, "__b")
-    sized = tagged.withColumn("__n", F.greatest(F.count(F.lit(1)).over(Window.partitionBy(group, "__b")), F.lit(floor)))
-    ordered = sized.sortWithinPartitions(group, "__b", order_col)
-    return ordered.mapInPandas(_bloom_pass([group, "__b"], fpp), flat_schema)
+    full = filters.groupBy(F.col("grp").alias("g"), "size").agg(F.sum("members").alias("held")).groupBy("g").agg(F.max(F.struct("size", "held")).alias("last"))
+    new = members.groupBy("grp").agg(F.count("*").alias("new")).join(sized_broadcast(full), F.col("grp").eqNullSafe(F.col("g")), "left")
+    fits = F.col("last.held") + F.col("new") <= expected * F.pow(F.lit(2), F.col("last.size"))
+    # Room for as many again, so that a group gets few filters.
+    needed = F.greatest(F.lit(0), F.ceil(F.log2(2 * F.col("new") / expected)), F.coalesce(F.col("last.size") + 1, F.lit(0)))
+    sizes = new.select(F.col("grp").alias("g"), F.when(fits, F.col("last.size")).otherwise(needed).cast("int").alias("size"))
+    placed = members.join(sized_broadcast(sizes), F.col("grp").eqNullSafe(F.col("g")))
+    words = placed.groupBy("grp", "size", _block(F.col("size"), expected).alias("block"), _word().alias("word")).agg(F.bit_or(_bits()).alias("bits"), F.count("*").alias("members"))
+    blocks = words.groupBy("grp", "size", "block").agg(F.sum("members").alias("members"), F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("set"))
+    packed = F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), lambda i: F.coalesce(F.col("set")[i], F.lit(0).cast("long")))
+    both = filters.unionByName(blocks.select("grp", "size", "block", "members", packed.alias("words"))).groupBy("grp", "size", "block")
+    # At most two rows meet here: the stored block and what is new in it.
+    merged = both.agg(F.sum("members").alias("members"), F.collect_list("words").alias("parts"))
+    either = F.aggregate(F.slice("parts", 2, 1), F.col("parts")[0], lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseOR(y)))
+    return merged.select("grp", "size", "block", "members", either.alias("words"))

@@ -25,12 +25,14 @@ from tideline.operators.enrich import (
     sized_broadcast,
 )
 from tideline.operators.lateness import with_max_seen, window_open
-from tideline.operators.membership import bloom_first_seen
 from tideline.operators.parsing import parse_access_log as _parse
 from tideline.operators.ranking import top_k
+from tideline.operators.scan import bucket_bounds
 from tideline.operators.windows import bounds_as_timestamps, last_window_start
+from tideline.session import new_work_dir
 from tideline.sinks.hashes import composite_hash_rows, field_text, hash_rows
 from tideline.sources.tables import read_table, table_path
+from tideline.streaming.first_seen import FirstLaunches
 
 DEFAULT_RUN_DATE = _dt.date(2026, 3, 2)
 
@@ -124,18 +126,20 @@ def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.first_rows(L.startup_events(events(spark, data_dir)), ["os", "device"])
 
 
-def new_devices_approx(
-    spark: SparkSession, data_dir: str, expected_devices: int = 10_000, fpp: float = 0.001
-) -> DataFrame:
-    """First launches per (os, device) detected with a per-os Bloom filter.
+def new_devices_approx(spark: SparkSession, data_dir: str, expected_devices: int = 10_000, runs: int = 4) -> DataFrame:
+    """First launches per (os, device), found with a compact summary of the devices seen so far.
 
-    A subset of `new_devices` (same rows): a device the filter wrongly reports as seen
-    is missed, at a rate below `fpp`; filters are sized for the actual device count, at
-    least `expected_devices` per os.
+    A subset of `new_devices` (same rows): a new device that the summary takes for a known one is
+    missed, at a rate of about 1%. The log is read in `runs` stretches of `seq`, each asking the
+    summary that the earlier ones left.
     """
-    firsts = L.first_rows(L.startup_events(events(spark, data_dir)), ["os", "device"])
-    kept = bloom_first_seen(L.flatten_product(firsts), "os", "device", L.FLAT_SCHEMA, expected_per_group=expected_devices, fpp=fpp)
-    return L.nest_product(kept)
+    lines = read_table(spark, data_dir, "access_log")
+    cuts = bucket_bounds(lines, "seq", -(-lines.count() // runs) or 1, runs)
+    job = FirstLaunches(new_work_dir(spark, "first-launches"), expected_devices)
+    for run, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
+        after = F.lit(True) if low is None else F.col("seq") >= low
+        job.process(lines.where(after if high is None else after & (F.col("seq") < high)), run)
+    return job.read(spark)
 
 
 def device_registry(first_launches: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
