@@ -48,3 +48,10 @@ EVENT_WAREHOUSE_SQL = (
     "SELECT o.*, CASE WHEN time >= -62135596800000 AND time < 253402300800000 THEN CAST(make_timestamp(time * 1000) AS DATE) END AS day, "
     "i.country, i.province, i.city, i.isp FROM o LEFT JOIN ip_info i ON o.ip = i.ip"
 )
+
+DEVICE_PROFILES_SQL = (
+    f"{_EV} SELECT device, count(*) AS events, count(*) FILTER (WHERE event = 'startup') AS launches, count(DISTINCT uid) AS users, "
+    "min(pt) AS first_seen, max(pt) AS last_seen, arg_max(struct_pack(v := uid), seq).v AS uid, arg_max(struct_pack(v := os), seq).v AS os, "
+    "arg_max(struct_pack(v := channel), seq).v AS channel, arg_max(struct_pack(v := version), seq).v AS version "
+    "FROM ev WHERE device IS NOT NULL GROUP BY device"
+)

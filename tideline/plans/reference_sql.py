@@ -222,3 +222,13 @@ FILTER_NOT_BLANK_SQL = f"SELECT * FROM ({_TOKEN_ROWS}) WHERE NOT regexp_full_mat
 JDBC_QUERY_SQL = "SELECT value FROM word_totals WHERE count > 0"
 TEXT_SCAN_SQL = f"WITH {RECORDS} SELECT value FROM records WHERE value IS NOT NULL"
 LIVE_LINE_STREAM_SQL = "SELECT line FROM timed_words"
+
+EVENT_WINDOWS_SQL = (
+    f"SELECT a.word, a.window_start, a.window_end, COALESCE(t.count, 0)::BIGINT AS first_count, a.count "
+    f"FROM ({ALLOWED_LATENESS_SQL}) a LEFT JOIN ({TUMBLING_EVENT_COUNT_SQL}) t ON a.word = t.word AND a.window_start = t.window_start"
+)
+RUNNING_VALUES_SQL = (
+    f"WITH {KEYED} SELECT seq, key, rn::BIGINT AS n, s::BIGINT AS total, s / rn AS avg, "
+    "(sign(s) * ((abs(s)::HUGEINT * 200 + rn) // (2 * rn)))::DOUBLE / 100.0 AS avg_rounded, "
+    "CASE WHEN rn % 2 = 0 THEN trunc((v + lag(v) OVER (PARTITION BY key ORDER BY seq)) / 2)::BIGINT END AS pair_avg FROM kv"
+)
