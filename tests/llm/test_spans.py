@@ -75,6 +75,23 @@ def test_national_forms_are_phone_numbers():
             assert consistent_spans(text, pattern_spans(text), Field(alone, skip=3.0, alike=3.0, chain=0.5 * np.eye(5), words=words)) == [("phone", start, start + len(later))], (first, later)
 
 
+def test_repeated_numbers_among_others():
+    words = Words(np.zeros(2 * SLOTS), (0.1, 0.1), 0.1)
+    field = Field(0.5, skip=3.0, alike=3.0, chain=0.5 * np.eye(5), words=words)
+    for later, rest in [
+        ("0170 1234567", " 24 hours"),
+        ("0170 1234567", " at night"),
+        ("0170 1234567", " 5 2 1 and so on"),
+        ("0170 1234567", " 0170 999"),
+    ]:
+        for before in ("", "room 12 ", "(3) "):
+            text = f"Ring +49 170 1234567, or {before}{later}{rest}. Not 0999 1234567 24, nor 12 1234567 8."
+            start = text.index(later)
+            assert consistent_spans(text, pattern_spans(text), field) == [("phone", start, start + len(later))], text
+    long = "Ring +49 170 1234567. " + "1 23 " * 40_000
+    assert consistent_spans(long, pattern_spans(long), field) == []
+
+
 def test_neighbours_and_rare_repeats_can_turn_a_mention_down(make_docs):
     text = "Ring +376 123456 now. Lot 123456 is sold."
     start = text.rindex("123456")

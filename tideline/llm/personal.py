@@ -32,10 +32,14 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"(?<![0-9])\(?[0-9](?:[\x20().-]*+[0-9])*+")
 WORD = re.compile(r"\w++(?:[.%+-]++\w++)*+")
+DIGITS = re.compile(r"[0-9]+")
 NOT_DIGIT = re.compile(r"[^0-9]")
 #: The country code that an international number starts with; codes not named here have three digits.
 COUNTRY = re.compile(r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})")
 
+#: Trunk digits other than zero, as in Russia and North America.
+TRUNK = ("8", "1")
+
 
 def _emails(text: str) -> Iterator[Span]:
     """Addresses around each @ sign; the part before it reaches back to the last address at most."""
@@ -129,12 +133,46 @@ def _national(phone: str) -> str:
     return COUNTRY.sub("", phone).lstrip("0")
 
 
-def _similar(number: str, kind: str, found: str) -> bool:
-    """Whether a number repeats one found: the same digits, some leading ones left out, or a phone number's national form."""
-    if min(len(number), len(found)) >= 7 and (number.endswith(found) or found.endswith(number)):
+def _similar(number: str, kind: str, found: str, complete: bool = False) -> bool:
+    """Whether a number repeats one found: the same digits, some leading ones left out, or a phone number's national form.
+
+    With `complete`, no leading digits may be missing or added but for a trunk zero.
+    """
+    if complete:
+        return number == found or (kind == "phone" and number[0] == "0" and number.lstrip("0") in (found, _national(found)))
+    if min(len(number), len(found)) >= 7 and (found.endswith(number) or (number.endswith(found) and not number[: -len(found)].strip("0"))):
         return True
     national = _national(found) if kind == "phone" else ""
-    return bool(national) and (number.lstrip("0") == national or (len(national) >= 7 and number.endswith(national)))
+    if not national or not number.endswith(national):
+        return False
+    # Before the national number: nothing, trunk digits or the country code.
+    before = number[: -len(national)].strip("0")
+    return not before or (len(national) >= 7 and (before in TRUNK or found.startswith(before)))
+
+
+def _numbers_again(text: str, match: re.Match, repeated: Callable[[str, bool], list]) -> Iterator[tuple[int, int, str, list]]:
+    """Stretches of a run of digit groups that repeat a number found, with what they repeat.
+
+    Other numbers may stand before and after, as in "0170 1234567 24 hours", so each stretch of whole
+    groups is tried, the longest first. One that begins within the run must be a complete number:
+    the last digits alone may belong to another one.
+    """
+    groups = [(match.start() + g.start(), match.start() + g.end()) for g in DIGITS.finditer(match[0])]
+    i = 0
+    while i < len(groups):
+        digits, ends = "", []
+        for start, end in groups[i:]:
+            if len(digits) + end - start > 19:
+                break
+            digits += text[start:end]
+            ends.append((end, digits))
+        for length, (end, key) in reversed(list(enumerate(ends, 1))):
+            found = repeated(key, i > 0)
+            if found:
+                yield (groups[i][0] if i else match.start()), end, key, found
+                i += length - 1
+                break
+        i += 1
 
 
 def _agreeing(a: str, b: str) -> int:
@@ -195,13 +233,16 @@ def consistent_spans(text: str, base: list[Span], field: Field) -> list[Span]:
     # Of each node: its text, and the evidence for each kind that it may be.
     nodes: dict[tuple[int, int], tuple[str, dict[str, float]]] = {}
     free = free_of(base)
-    if by_tail:
-        for m in NUMBER.finditer(text):
-            key = NOT_DIGIT.sub("", m[0])
-            if len(key) <= 19 and free(*m.span()):
-                alike = {j for tail in {key[-7:], key.lstrip("0")[-7:]} for j in by_tail.get(tail, ()) if _similar(key, *seen[j])}
-                for kind, found in (seen[j] for j in sorted(alike)):
-                    evidence = nodes.setdefault(m.span(), (key, {"none": field.alone}))[1]
+
+    def repeated(key: str, complete: bool) -> list[tuple[str, str]]:
+        alike = {j for tail in {key[-7:], key.lstrip("0")[-7:]} for j in by_tail.get(tail, ()) if _similar(key, *seen[j], complete)}
+        return [seen[j] for j in sorted(alike)]
+
+    for m in NUMBER.finditer(text) if by_tail else ():
+        if free(*m.span()):
+            for start, end, key, numbers in _numbers_again(text, m, repeated):
+                evidence = nodes.setdefault((start, end), (key, {"none": field.alone}))[1]
+                for kind, found in numbers:
                     evidence[kind] = max(evidence.get(kind, -np.inf), field.skip + _agreeing(key, found) * np.log(10))
     if names:
         for start, end, key in _users_again(text, names, free):
