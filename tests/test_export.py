@@ -53,4 +53,4 @@ def test_kafka_messages_carry_every_event(spark, odd_dir):
 
 def test_remote_lookup_fails_on_missing_replies(spark, sf001):
     with pytest.raises(Exception):
-        clickstream.enrich_remote_lookup(spark, sf001, on_error="raise").collect()
+        clickstream.enrich_remote_lookup(spark, sf001).collect()

@@ -10,6 +10,12 @@ from tideline.plans import behaviour_sql as B
 from tideline.plans import clickstream_sql as C
 from tideline.plans import reference_sql as R
 
+
+
+def answered_addresses(spark, data_dir):
+    return clickstream.enrich_remote_lookup(spark, data_dir, on_error="drop")
+
+
 CASES = [
     (clickstream.parse_access_log, C.PARSE_ACCESS_LOG_SQL),
     (clickstream.startups_by_os, C.STARTUPS_BY_OS_SQL),
@@ -22,7 +28,7 @@ CASES = [
     (clickstream.startup_events, C.STARTUP_EVENTS_SQL),
     (clickstream.launch_counts_all, C.LAUNCH_COUNTS_ALL_SQL),
     (clickstream.hash_sink_composite, C.HASH_SINK_COMPOSITE_SQL),
-    (clickstream.enrich_remote_lookup, C.ENRICH_REMOTE_LOOKUP_SQL),
+    (answered_addresses, C.ENRICH_REMOTE_LOOKUP_SQL),
     (clickstream.product_events, C.PRODUCT_EVENTS_SQL),
     (clickstream.project_dimensions, C.PROJECT_DIMENSIONS_SQL),
     (clickstream.enrich_province, C.ENRICH_PROVINCE_SQL),

@@ -6,9 +6,12 @@ from collections import Counter
 
 import pytest
 
+from tideline.operators.enrich import LOOKUP_FIELDS, launches_by_province, resolve_addresses
+from tideline.operators.launches import startup_events
 from tideline.plans import behaviour, clickstream, keyed
 from tideline.sources.tables import read_table
 from tideline.streaming import files as SF
+from tideline.streaming.addresses import AddressBook, run_address_book
 from tideline.streaming.profiles import DeviceProfiles, run_device_profiles
 from tideline.streaming.readings import RunningValues, run_running_values
 from tideline.streaming.warehouse import EventWarehouse, run_event_warehouse
@@ -83,3 +86,23 @@ def test_running_values(spark, odd_dir, tmp_path, opts):
     assert rows_of(got.where("n > 1"), "seq", "key", "avg") == rows_of(keyed.running_average(spark, data), "seq", "key", "avg")
     assert rows_of(got.selectExpr("seq", "key", "avg_rounded as avg")) == rows_of(keyed.running_average_rounded(spark, data), "seq", "key", "avg")
     assert rows_of(got.where("pair_avg is not null").selectExpr("seq", "key", "pair_avg as avg")) == rows_of(keyed.pair_average(spark, data), "seq", "key", "avg")
+
+
+def test_address_book(spark, odd_dir, tmp_path):
+    replies, asked = read_table(spark, odd_dir, "ip_info"), []
+
+    def ask(addresses):
+        asked.append({r["ip"] for r in addresses.collect()})
+        return resolve_addresses(addresses, on_error="drop", offline=replies)
+
+    run_in_pieces(spark, read_table(spark, odd_dir, "access_log"), LINES, (0.2, 0.3, 0.7), tmp_path, lambda s: run_address_book(s, AddressBook(str(tmp_path / "job"), ask), str(tmp_path / "checkpoint")))
+    book = AddressBook(str(tmp_path / "job"), ask).read(spark)
+    assert sum(map(len, asked)) == len(set().union(*asked)) == book.count()
+    assert rows_of(book.where("answered"), *LOOKUP_FIELDS) == rows_of(clickstream.enrich_remote_lookup(spark, odd_dir, "drop"), *LOOKUP_FIELDS)
+    launches = startup_events(clickstream.events(spark, odd_dir), require_ip=True)
+    columns = ("province", "nu", "count")
+    assert rows_of(launches_by_province(launches, book), *columns) == rows_of(clickstream.startups_by_province(spark, odd_dir), *columns)
+    again = AddressBook(str(tmp_path / "job"), ask, retry=True)
+    again.process(read_table(spark, odd_dir, "access_log"), 99)
+    assert asked[-1] == {r["ip"] for r in book.where("not answered").collect()}
+    assert rows_of(again.read(spark)) == rows_of(book)

@@ -19,6 +19,9 @@ LOOKUP_FIELDS = ["ip", "status", "info", "infocode", "country", "province", "cit
 # Largest lookup table broadcast to every task; above it the join is left to a shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Addresses that a task answers from an offline table of replies.
+ADDRESSES_PER_GROUP = 50_000
+
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """`broadcast(df)` when a count proves it holds at most `max_rows` rows, else `df`."""
@@ -81,58 +84,57 @@ def look_up_all(ips: Iterable[str], resolve: Resolver, limit: int, timeout_s: fl
             yield ip, reply, exc
 
 
+def _replies(ips: Iterable[str], resolve: Resolver, limit: int, timeout_s: float, on_error: str) -> pd.DataFrame:
+    rows = []
+    for ip, reply, exc in look_up_all(ips, resolve, limit, timeout_s):
+        if reply is not None:
+            rows.append({c: (ip if c == "ip" else reply.get(c)) for c in LOOKUP_FIELDS})
+        elif on_error == "raise":
+            raise RuntimeError(f"address lookup failed for {ip!r}") from exc
+    return pd.DataFrame(rows, columns=LOOKUP_FIELDS, dtype=object)
+
+
 def resolve_addresses(
     addresses: DataFrame,
-    resolver_factory: Callable[[], Resolver],
+    resolver_factory: Callable[[], Resolver] | None = None,
     on_error: str = "raise",
     timeout_s: float = 5.0,
     max_in_flight: int = 10_000,
     ip_col: str = "ip",
+    offline: DataFrame | None = None,
 ) -> DataFrame:
-    """Look up each distinct address once through a remote resolver, in parallel tasks.
+    """Look up each distinct non-blank address once through a remote resolver, in parallel tasks.
 
     `resolver_factory()` runs once per task and returns `resolve(ip) -> reply dict or
     None` (None or an exception is a failed lookup). At most `max_in_flight` lookups run at
     once over all tasks, each for `timeout_s` at most. With `on_error='raise'` any failed or
     timed-out lookup fails the job; with 'drop' the address is left out. The result has the
     ten reply fields, one row per address.
+
+    `offline`, a table of replies such as an offline geolocation database, answers in place of a
+    resolver. Each task then holds the replies to its own addresses only.
     """
     if on_error not in ("raise", "drop"):
         raise ValueError("on_error must be 'raise' or 'drop'")
     distinct = addresses.select(F.col(ip_col).alias("ip")).where(not_blank(F.col("ip"))).distinct()
     schema = ", ".join(f"{c} string" for c in LOOKUP_FIELDS)
+    if offline is not None:
+        groups = -(-distinct.count() // ADDRESSES_PER_GROUP) or 1
+        group = F.pmod(F.xxhash64("ip"), F.lit(groups))
 
-    share = max(1, max_in_flight // addresses.sparkSession.sparkContext.defaultParallelism)
-
-    def run(batches):
-        resolve = resolver_factory()
-        for pdf in batches:
-            rows = []
-            for ip, reply, exc in look_up_all(pdf["ip"], resolve, share, timeout_s):
-                if reply is not None:
-                    rows.append({c: (ip if c == "ip" else reply.get(c)) for c in LOOKUP_FIELDS})
-                elif on_error == "raise":
-                    raise RuntimeError(f"address lookup failed for {ip!r}") from exc
-            yield pd.DataFrame(rows, columns=LOOKUP_FIELDS, dtype=object)
+        def answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+            by_ip = {reply["ip"]: reply for reply in held.to_dict("records")}
+            return _replies(asked["ip"], by_ip.get, max(1, min(100, max_in_flight // groups)), timeout_s, on_error)
 
-    return distinct.mapInPandas(run, schema)
+        known = offline.select(*LOOKUP_FIELDS).join(distinct, "ip", "left_semi")
+        return distinct.groupBy(group).cogroup(known.groupBy(group)).applyInPandas(answer, schema)
 
+    # As many partitions as may run, so that the shares of all tasks stay within the limit.
+    tasks = min(distinct.sparkSession.sparkContext.defaultParallelism, max_in_flight)
 
-def file_resolver_factory(path: str) -> Callable[[], Resolver]:
-    """Resolver factory answering from a Parquet file of replies, such as an offline geo database.
-
-    Each task loads the file itself (executor side); an address without a reply is a
-    failed lookup. It stands in for a remote service and holds the whole reply table in
-    each task, so it suits reply tables that fit in a task's memory; a large table is
-    better joined to the addresses (`enrich_counts`, which broadcasts only behind a
-    row-count check and otherwise shuffles).
-    """
-
-    def make():
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(path, columns=LOOKUP_FIELDS).to_pylist()
-        by_ip = {r["ip"]: r for r in table}
-        return by_ip.get
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        resolve = resolver_factory()
+        for pdf in batches:
+            yield _replies(pdf["ip"], resolve, max_in_flight // tasks, timeout_s, on_error)
 
-    return make
+    return distinct.repartition(tasks, "ip").mapInPandas(run, schema)

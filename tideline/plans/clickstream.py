@@ -18,7 +18,6 @@ from tideline.functions.dates import dated_key
 from tideline.functions.text import not_blank
 from tideline.operators import launches as L
 from tideline.operators.enrich import (
-    file_resolver_factory,
     launches_by_province,
     province_dim,
     resolve_addresses,
@@ -31,7 +30,7 @@ from tideline.operators.scan import bucket_bounds
 from tideline.operators.windows import bounds_as_timestamps, last_window_start
 from tideline.session import new_work_dir
 from tideline.sinks.hashes import composite_hash_rows, field_text, hash_rows
-from tideline.sources.tables import read_table, table_path
+from tideline.sources.tables import read_table
 from tideline.streaming.first_seen import FirstLaunches
 
 DEFAULT_RUN_DATE = _dt.date(2026, 3, 2)
@@ -224,16 +223,14 @@ def launch_counts_all(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_D
     )
 
 
-def enrich_remote_lookup(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
-    """Resolve each distinct non-blank client address once; keep the replies as a table.
+def enrich_remote_lookup(spark: SparkSession, data_dir: str, on_error: str = "raise") -> DataFrame:
+    """Resolve each distinct non-blank client address once; an address without a reply fails the job, or is dropped.
 
-    The resolver here answers from the folder's `ip_info` replies, standing in for the
-    remote geolocation service; any resolver factory can be passed to
-    `tideline.operators.enrich.resolve_addresses`.
+    The folder's `ip_info` replies stand in for the remote geolocation service. Jobs with a
+    service pass its resolver to `tideline.operators.enrich.resolve_addresses`, and
+    `tideline.streaming.addresses` keeps the replies between runs.
     """
-    addresses = events(spark, data_dir, ("ip",)).select("ip")
-    resolver = file_resolver_factory(table_path(data_dir, "ip_info"))
-    return resolve_addresses(addresses, resolver, on_error=on_error)
+    return resolve_addresses(events(spark, data_dir, ("ip",)), on_error=on_error, offline=_lookup(spark, data_dir))
 
 
 def products_with_lateness(app_events: DataFrame, **scan_opts) -> DataFrame:

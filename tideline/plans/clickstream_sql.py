@@ -158,3 +158,10 @@ HASH_SINK_COMPOSITE_SQL = (
 ENRICH_REMOTE_LOOKUP_SQL = (
     f"{_EV} SELECT i.* FROM ip_info i WHERE i.ip IN (SELECT ip FROM ev WHERE {_NOT_BLANK_IP})"
 )
+
+# Every client address with its reply, if there is one.
+ADDRESS_BOOK_SQL = (
+    f"{_EV}, a AS (SELECT ip, min(pt) AS first_seen FROM ev WHERE {_NOT_BLANK_IP} GROUP BY ip) "
+    "SELECT a.ip, a.first_seen, i.ip IS NOT NULL AS answered, i.status, i.info, i.infocode, i.country, i.province, i.city, i.district, i.isp, i.location "
+    "FROM a LEFT JOIN ip_info i ON a.ip = i.ip"
+)
