@@ -12,6 +12,7 @@ from tideline.streaming import files as SF
 from tideline.streaming import launches as SL
 from tideline.streaming import topn as ST
 from tideline.streaming import words as SW
+from tideline.streaming.sinks import KeyedUpdates
 
 FEED_SCHEMA = "partition int, offset bigint, ts timestamp, key string, value string"
 ACCESS_SCHEMA = "seq bigint, pt timestamp, line string"
@@ -143,3 +144,27 @@ def test_replayed_top_n_batch_is_idempotent(spark, tmp_path):
         return sorted(tuple(r) for r in job.results(spark).collect())
 
     assert run(str(tmp_path / "once"), False) == run(str(tmp_path / "twice"), True)
+
+
+def test_offsets_are_remembered_as_ranges(spark, tmp_path):
+    job = SW.TokenTotals(str(tmp_path / "totals"))
+    schema = "partition int, offset long, value string"
+    offsets = [[(0, 1), (0, 2), (1, 5)], [(0, 2), (0, 4), (0, 2**40)], [(0, 3), (1, 4), (0, 3)], [(p, o) for p, o in ((0, 1), (0, 3), (1, 5))]]
+    for batch_id, batch in enumerate(offsets):
+        job.process(spark.createDataFrame([(p, o, "a,b,a") for p, o in batch], schema), batch_id)
+    distinct = len({x for batch in offsets for x in batch})
+    assert {r["word"]: r["count"] for r in job.table.read(spark, ["word", "count"]).collect()} == {"a": 2 * distinct, "b": distinct}
+    ranges = job.counted.before(spark, 9)[0]
+    assert {tuple(r) for r in ranges.collect()} == {(0, 1, 4), (0, 2**40, 2**40), (1, 4, 5)}
+
+
+def test_keyed_table_keeps_few_folders(spark, tmp_path):
+    table = KeyedUpdates(str(tmp_path / "table"), ["word"], most_folders=3)
+    want = {}
+    for batch_id in range(9):
+        batch = {f"w{batch_id % 4}": batch_id, f"x{batch_id}": -batch_id}
+        want |= batch
+        for _ in range(2):  # A replay writes the same again.
+            table.write(spark.createDataFrame(list(batch.items()), "word string, n int"), batch_id)
+            assert {r["word"]: r["n"] for r in table.read(spark).collect()} == want
+        assert len([f for f in os.listdir(table.path) if f.startswith("batch_id=")]) <= 4
