@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 LETTER, NUMBER, BLANK = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\x09-\x0d\x20\x85\xa0"
 #: How the vocabulary's own splitter cuts lower-case Latin-1 text before merging.
 PIECE = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTER}]+|[{NUMBER}]|[^{BLANK}{LETTER}{NUMBER}]+")
-MOST_WORDS = 400_000
+MOST_WORDS = 800_000
 
 
 def _byte_letters() -> dict[int, str]:
