@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tideline.plans import clickstream as C
-from tideline.plans.publish import LAUNCH_COUNTS, publish
+from tideline.plans import words
+from tideline.plans.publish import LAUNCH_COUNTS, publish, publish_word_counts
 from tideline.sinks.hashes import HashTable
 from tideline.sources.tables import read_table
 from tideline.streaming.events import add_landed_lines, rejected_lines, stored_events
@@ -71,3 +72,30 @@ def test_ranked_lists_are_written_as_json_lines(spark, odd_dir, landed, tmp_path
     lines = [json.loads(r.value) for r in spark.read.text(f"{tmp_path}/top-products/*").collect()]
     assert sum(len(line["top"]) for line in lines) == C.top_products(spark, odd_dir).count()
     assert all([p["rank"] for p in line["top"]] == list(range(1, len(line["top"]) + 1)) for line in lines)
+
+
+def test_events_are_exported_as_json_lines(spark, odd_dir, landed, tmp_path):
+    publish(spark, "export-events", landed, str(tmp_path), DAY)
+    got = sorted(r.value for r in spark.read.text(f"{tmp_path}/exported-events/*").collect())
+    assert got == sorted(r.json for r in C.export_json(spark, odd_dir).collect())
+
+
+def test_word_counts_are_written(spark, odd_dir, tmp_path):
+    publish_word_counts(read_table(spark, odd_dir, "word_feed"), str(tmp_path))
+    assert _rows(HashTable(f"{tmp_path}/hashes").read(spark).select("field", "value")) == _rows(words.hash_sink_pair(spark, odd_dir).select("field", "value"))
+    assert sorted(r.value for r in spark.read.text(f"{tmp_path}/words/*").collect()) == sorted(r.line for r in words.text_sink(spark, odd_dir).collect())
+    assert spark.read.text(f"{tmp_path}/messages/*").count() == words.message_count(spark, odd_dir).count()
+
+
+def test_null_lines_are_counted_as_rejected(spark, tmp_path):
+    lines = spark.createDataFrame([(1, None, None), (2, None, "{}"), (3, None, "x")], "seq bigint, pt timestamp, line string")
+    lines.write.parquet(str(tmp_path / "in"))
+    counts = add_landed_lines(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+    assert counts["read"] == 3 and counts["kept"] == stored_events(spark, str(tmp_path / "store")).count()
+
+
+def test_words_lie_in_their_partition(spark, odd_dir):
+    placed = words.route_by_key(spark, odd_dir)
+    assert placed.rdd.getNumPartitions() == words.ROUTE_PARTITIONS
+    assert placed.where(F.spark_partition_id() != F.col("partition")).count() == 0
+    assert placed.select("partition").distinct().count() > 1

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tideline.functions.access_json import EVENT_FIELDS, SENTINEL_JSON, VALID_COL, event_col, with_access_fields
 from tideline.functions.text import java_trim, split_dropping_trailing
@@ -165,7 +164,3 @@ def parse_csv_lines(lines: DataFrame, columns: list[str], line_col: str = "line"
     return nonempty.select(*keep, *out, matched.alias("__ok")).where(
         _fail_unless(F.col("__ok"), "malformed CSV record")
     ).drop("__ok")
-
-
-def csv_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType()) for c in columns])

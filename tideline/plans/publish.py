@@ -1,6 +1,7 @@
 """Clickstream jobs that publish: read newly landed lines, then write a dated hash or ranked lists.
 
-`python -m tideline JOB --input FOLDER --store FOLDER` runs one of them.
+`python -m tideline JOB --input FOLDER --store FOLDER` runs one of them. Word counts over topic
+records are published alike.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.functions.access_json import access_json
 from tideline.operators import launches as L
 from tideline.operators.enrich import launches_by_province
 from tideline.plans import clickstream as C
+from tideline.plans import words as W
 from tideline.sinks.hashes import HashTable
 from tideline.sinks.text import write_lines
 from tideline.streaming.events import add_landed_lines, stored_events
@@ -28,7 +31,7 @@ LAUNCH_COUNTS = {
     "startups-by-province": (["province"], C.province_hash),
     "startups-by-province-channel": (["province", "channel"], C.province_channel_hash),
 }
-JOBS = (*LAUNCH_COUNTS, "new-devices", "top-products")
+JOBS = (*LAUNCH_COUNTS, "new-devices", "top-products", "export-events")
 
 
 def launch_hash(job: str, events: DataFrame, run_date: date, lookup: DataFrame | None = None) -> DataFrame:
@@ -77,9 +80,26 @@ def publish(
         path = f"{store}/top-products/{uuid.uuid4().hex}"
         write_lines(C.ranked_list_lines(C.rank_products(C.count_product_windows(C.products_with_lateness(events)))), path)
         log.info("ranked lists written to %s", path)
+    elif job == "export-events":
+        path = f"{store}/exported-events/{uuid.uuid4().hex}"
+        write_lines(events.select(access_json().alias("line")), path)
+        log.info("events written as JSON lines to %s", path)
     elif job == "new-devices":
         found = unregistered_devices(events, f"{store}/devices").checkpoint()
         write_hash(C.device_registry(found, run_date))
         found.write.mode("append").parquet(f"{store}/devices")
     else:
         write_hash(launch_hash(job, events, run_date, lookup))
+
+
+def publish_word_counts(records: DataFrame, store: str, write_hash: Callable[[DataFrame], None] | None = None) -> None:
+    """Count the comma-separated words of topic records (`partition`, `offset`, `value`) and write the totals.
+
+    All words go to the hash `word-count`. Those that aren't blank are also written as text
+    lines `(word,count)`, and whole messages likewise, to a new folder each.
+    """
+    (write_hash or HashTable(f"{store}/hashes").write)(W.word_hash(records))
+    for name, counts in (("words", W.count_words(records)), ("messages", W.count_messages(records).withColumnRenamed("value", "word"))):
+        path = f"{store}/{name}/{uuid.uuid4().hex}"
+        write_lines(W.word_lines(counts), path)
+        log.info("totals of %s written to %s", name, path)

@@ -52,14 +52,33 @@ def non_blank_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return non_blank_tokens(token_rows(spark, data_dir))
 
 
+def _tokens(topic_records: DataFrame) -> DataFrame:
+    return explode_tokens(distinct_records(topic_records).where("value is not null").select("value"), "value", ",")
+
+
+def count_words(topic_records: DataFrame) -> DataFrame:
+    """Non-blank comma tokens of topic records with their occurrence counts."""
+    return count_values(non_blank_tokens(_tokens(topic_records)), "word")
+
+
+def count_messages(topic_records: DataFrame) -> DataFrame:
+    """Whole messages of topic records counted per exact value."""
+    return count_values(distinct_records(topic_records).where("value is not null").select("value"), "value")
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank comma tokens with their occurrence counts."""
-    return count_values(non_blank_tokens(comma_tokens(spark, data_dir)), "word")
+    return count_words(read_table(spark, data_dir, "word_feed"))
 
 
 def hash_sink_pair(spark: SparkSession, data_dir: str, hash_name: str = WORD_COUNT_HASH) -> DataFrame:
     """Comma-token counts without a blank filter as rows of one hash: (key, field, value)."""
-    counts = count_values(comma_tokens(spark, data_dir), "word")
+    return word_hash(read_table(spark, data_dir, "word_feed"), hash_name)
+
+
+def word_hash(topic_records: DataFrame, hash_name: str = WORD_COUNT_HASH) -> DataFrame:
+    """Hash rows with the count of every comma token, blank ones included."""
+    counts = count_values(_tokens(topic_records), "word")
     return counts.select(F.lit(hash_name).alias("key"), F.col("word").alias("field"), F.col("count").cast("string").alias("value"))
 
 
@@ -71,7 +90,7 @@ def keyed_reduce(spark: SparkSession, data_dir: str, combine=F.sum) -> DataFrame
 
 def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole messages counted per exact value."""
-    return count_values(messages(spark, data_dir).select("value"), "value")
+    return count_messages(read_table(spark, data_dir, "word_feed"))
 
 
 def tumbling_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

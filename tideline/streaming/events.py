@@ -30,7 +30,7 @@ def add_landed_lines(spark: SparkSession, location: str, store: str) -> dict[str
         F.when(~valid, F.col("line")).alias("line"),
         F.when(valid, "event").otherwise("rejected").alias("kind"),
     )
-    counted = parsed.observe("lines", F.count(F.lit(1)).alias("read"), F.count("line").alias("rejected"))
+    counted = parsed.observe("lines", F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("kind") == "rejected", 1)).alias("rejected"))
     query = (
         counted.writeStream.format("parquet")
         .partitionBy("kind")
