@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.enrich import sized_broadcast
-
 #: 64-bit words in a block, bits set for a member, and bits of filter for each expected member.
 WORDS, BITS_SET, BITS_PER_MEMBER = 512, 4, 24
 MEMBERS_PER_BLOCK = WORDS * 64 // BITS_PER_MEMBER
@@ -61,12 +59,12 @@ def remember(members: DataFrame, filters: DataFrame, expected: int) -> DataFrame
     `expected` members of a group fit into its first filter.
     """
     full = filters.groupBy(F.col("grp").alias("g"), "size").agg(F.sum("members").alias("held")).groupBy("g").agg(F.max(F.struct("size", "held")).alias("last"))
-    new = members.groupBy("grp").agg(F.count("*").alias("new")).join(sized_broadcast(full), F.col("grp").eqNullSafe(F.col("g")), "left")
+    new = members.groupBy("grp").agg(F.count("*").alias("new")).join(full, F.col("grp").eqNullSafe(F.col("g")), "left")
     fits = F.col("last.held") + F.col("new") <= expected * F.pow(F.lit(2), F.col("last.size"))
     # Room for as many again, so that a group gets few filters.
     needed = F.greatest(F.lit(0), F.ceil(F.log2(2 * F.col("new") / expected)), F.coalesce(F.col("last.size") + 1, F.lit(0)))
     sizes = new.select(F.col("grp").alias("g"), F.when(fits, F.col("last.size")).otherwise(needed).cast("int").alias("size"))
-    placed = members.join(sized_broadcast(sizes), F.col("grp").eqNullSafe(F.col("g")))
+    placed = members.join(sizes, F.col("grp").eqNullSafe(F.col("g")))
     words = placed.groupBy("grp", "size", _block(F.col("size"), expected).alias("block"), _word().alias("word")).agg(F.bit_or(_bits()).alias("bits"), F.count("*").alias("members"))
     blocks = words.groupBy("grp", "size", "block").agg(F.sum("members").alias("members"), F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("set"))
     packed = F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), lambda i: F.coalesce(F.col("set")[i], F.lit(0).cast("long")))
