@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from tideline.plans import balances, behaviour, clickstream, keyed, ledger, relational, socket_streams, traffic, words
+from tideline.plans import audience, balances, behaviour, clickstream, keyed, ledger, relational, socket_streams, traffic, words
+from tideline.plans import audience_sql as A
 from tideline.plans import behaviour_sql as B
 from tideline.plans import clickstream_sql as C
 from tideline.plans import reference_sql as R
@@ -67,6 +68,7 @@ CASES = [
     (balances.asset_balances, R.ASSET_BALANCES_SQL),
     (balances.tumbling_min_balance, R.TUMBLING_MIN_BALANCE_SQL),
     (balances.lowest_balances, R.LOWEST_BALANCES_SQL),
+    (balances.balance_history, R.BALANCE_HISTORY_SQL),
     (keyed.running_average, R.RUNNING_AVERAGE_SQL),
     (keyed.pair_average, R.PAIR_AVERAGE_SQL),
     (keyed.running_average_rounded, R.RUNNING_AVERAGE_ROUNDED_SQL),
@@ -82,6 +84,9 @@ CASES = [
     (behaviour.purchase_funnel, B.PURCHASE_FUNNEL_SQL),
     (behaviour.launch_audit, B.LAUNCH_AUDIT_SQL),
     (behaviour.event_warehouse, B.EVENT_WAREHOUSE_SQL),
+    (audience.daily_active_users, A.DAILY_ACTIVE_USERS_SQL),
+    (audience.person_groups, A.PERSON_GROUPS_SQL),
+    (audience.related_products, A.RELATED_PRODUCTS_SQL),
 ]
 
 

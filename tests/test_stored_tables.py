@@ -8,10 +8,11 @@ import pytest
 
 from tideline.operators.enrich import LOOKUP_FIELDS, launches_by_province, resolve_addresses
 from tideline.operators.launches import startup_events
-from tideline.plans import behaviour, clickstream, keyed
+from tideline.plans import balances, behaviour, clickstream, keyed
 from tideline.sources.tables import read_table
 from tideline.streaming import files as SF
 from tideline.streaming.addresses import AddressBook, run_address_book
+from tideline.streaming.balances import BalanceHistory
 from tideline.streaming.profiles import DeviceProfiles, run_device_profiles
 from tideline.streaming.readings import RunningValues, run_running_values
 from tideline.streaming.warehouse import EventWarehouse, run_event_warehouse
@@ -106,3 +107,28 @@ def test_address_book(spark, odd_dir, tmp_path):
     again.process(read_table(spark, odd_dir, "access_log"), 99)
     assert asked[-1] == {r["ip"] for r in book.where("not answered").collect()}
     assert rows_of(again.read(spark)) == rows_of(book)
+
+
+@pytest.mark.parametrize("opts", [{}, {"rows_per_bucket": 200}])
+def test_balance_history(spark, odd_dir, tmp_path, opts):
+    feed, job = read_table(spark, odd_dir, "balance_feed"), BalanceHistory(str(tmp_path / "job"), **opts)
+    assert job.read(spark).count() == 0
+    # Pieces in no order of time; the second comes again under a number of its own.
+    pieces = [feed.where(f"pmod(xxhash64(partition, offset), 3) = {i}") for i in (2, 0, 1, 0)]
+    for batch_id, piece in enumerate(pieces):
+        job.process(piece, batch_id)
+    job.process(pieces[-1], len(pieces) - 1)
+    assert rows_of(job.read(spark)) == rows_of(balances.balance_history(spark, odd_dir))
+
+
+def test_late_record_corrects_the_periods_it_falls_into(spark, tmp_path):
+    def messages(*rows):
+        # Made up for the test: (offset, second, balance).
+        return spark.createDataFrame([(0, o, s, f'{{"userId":1,"type":1,"balance":"{b}","unitId":9}}') for o, s, b in rows], "partition int, offset long, s long, value string").selectExpr("partition", "offset", "timestamp_seconds(s) as ts", "value")
+
+    job = BalanceHistory(str(tmp_path / "job"))
+    job.process(messages((1, 10, 5), (2, 30, 5)), 0)
+    assert [(int(r.balance), r.valid_to) for r in job.read(spark).collect()] == [(5, None)]
+    job.process(messages((3, 20, 7), (4, 20, 8), (5, 40, "5.00")), 1)
+    seconds = "int(balance)", "unix_seconds(valid_from)", "unix_seconds(valid_to)"
+    assert sorted(map(tuple, job.read(spark).selectExpr(*seconds).collect()), key=lambda r: r[1]) == [(5, 10, 20), (8, 20, 30), (5, 30, None)]

@@ -4,7 +4,7 @@ from tideline.plans.clickstream_sql import VALID_EVENTS_SQL
 
 _EV = f"WITH ev AS ({VALID_EVENTS_SQL})"
 # White space as the launch counts by province define it.
-_BLANK = "'[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{1680}\\x{2000}-\\x{2006}\\x{2008}-\\x{200A}\\x{205F}\\x{3000}]*'"
+BLANK = "'[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{1680}\\x{2000}-\\x{2006}\\x{2008}-\\x{200A}\\x{205F}\\x{3000}]*'"
 
 DEVICE_VISITS_SQL = (
     f"{_EV}, g AS (SELECT *, CASE WHEN time - lag(time) OVER w <= 1800000 THEN 0 ELSE 1 END AS opens FROM ev "
@@ -33,9 +33,9 @@ PURCHASE_FUNNEL_SQL = (
 )
 
 LAUNCH_AUDIT_SQL = (
-    f"{_EV}, i AS (SELECT ip, bool_or(province IS NOT NULL AND NOT regexp_full_match(province, {_BLANK})) AS placed FROM ip_info GROUP BY ip), "
+    f"{_EV}, i AS (SELECT ip, bool_or(province IS NOT NULL AND NOT regexp_full_match(province, {BLANK})) AS placed FROM ip_info GROUP BY ip), "
     "o AS (SELECT CAST(ev.pt AS DATE) AS day, CASE WHEN event IS DISTINCT FROM 'startup' THEN 'other event' "
-    f"WHEN ev.ip IS NULL OR regexp_full_match(ev.ip, {_BLANK}) THEN 'no address' WHEN i.ip IS NULL THEN 'unknown address' "
+    f"WHEN ev.ip IS NULL OR regexp_full_match(ev.ip, {BLANK}) THEN 'no address' WHEN i.ip IS NULL THEN 'unknown address' "
     "WHEN NOT i.placed THEN 'no province' ELSE 'counted' END AS outcome FROM ev LEFT JOIN i ON ev.ip = i.ip "
     "UNION ALL SELECT CAST(a.pt AS DATE), 'rejected' FROM access_log a "
     "WHERE NOT EXISTS (SELECT 1 FROM ev WHERE ev.seq IS NOT DISTINCT FROM a.seq AND ev.pt IS NOT DISTINCT FROM a.pt)) "

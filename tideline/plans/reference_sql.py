@@ -133,13 +133,19 @@ SESSION_EVENT_COUNT_SQL = (
     "count(*)::BIGINT AS count FROM s GROUP BY word, sid"
 )
 
-ASSETS = (
-    'assets AS (SELECT partition, "offset", ts, COALESCE(CAST(json_extract(value, \'$.userId\') AS BIGINT), 0) AS userId, '
+BALANCES = (
+    'SELECT partition, "offset", ts, COALESCE(CAST(json_extract(value, \'$.userId\') AS BIGINT), 0) AS userId, '
     "COALESCE(CAST(json_extract(value, '$.type') AS INTEGER), 0) AS type, "
     "CAST(json_extract_string(value, '$.balance') AS DECIMAL(18,2)) AS balance, "
     "COALESCE(CAST(json_extract(value, '$.unitId') AS INTEGER), 0) AS unitId "
-    'FROM (SELECT DISTINCT ON (partition, "offset") * FROM balance_feed) '
-    "WHERE COALESCE(CAST(json_extract(value, '$.type') AS INTEGER), 0) = 1)"
+    'FROM (SELECT DISTINCT ON (partition, "offset") * FROM balance_feed)'
+)
+ASSETS = f"assets AS (SELECT * FROM ({BALANCES}) WHERE type = 1)"
+BALANCE_HISTORY_SQL = (
+    f"WITH m AS (SELECT * FROM ({BALANCES}) WHERE balance IS NOT NULL "
+    'QUALIFY row_number() OVER (PARTITION BY userId, type, ts ORDER BY partition DESC, "offset" DESC) = 1), '
+    "c AS (SELECT * FROM m QUALIFY (balance, unitId) IS DISTINCT FROM lag((balance, unitId)) OVER (PARTITION BY userId, type ORDER BY ts)) "
+    "SELECT userId, type, balance, unitId, ts AS valid_from, lead(ts) OVER (PARTITION BY userId, type ORDER BY ts) AS valid_to FROM c"
 )
 ASSET_BALANCES_SQL = f"WITH {ASSETS} SELECT * FROM assets"
 TUMBLING_MIN_BALANCE_SQL = (
