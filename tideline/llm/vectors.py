@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import comb
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 #: Vectors that the rotation and the search radius are fitted on at most.
 SAMPLE_ROWS = 10_000
 SEGMENTS, SEGMENT_BITS = 4, 16
 BITS = SEGMENTS * SEGMENT_BITS
-#: Vectors indexed in one task, and queries that one task answers.
-INDEX_ROWS, QUERY_ROWS = 8192, 4096
+#: Vectors of `BITS` components that one task indexes, and queries that it answers, at most.
+INDEX_ROWS, QUERY_ROWS = 1 << 16, 1 << 14
+#: Tasks that a search is cut into at least, so that small tables are spread too.
+LEAST_TASKS = 16
+#: What to flip in a segment, fewest bits first, and how many of these change at most 0, 1, 2, ... bits.
+FLIPS = np.argsort(np.bitwise_count(np.arange(1 << SEGMENT_BITS)), kind="stable")
+FLIPS_WITHIN = np.cumsum([comb(SEGMENT_BITS, n) for n in range(SEGMENT_BITS + 1)])
 
 
 @dataclass(frozen=True)
@@ -59,8 +66,48 @@ def _sample(rows: DataFrame, n: int) -> np.ndarray:
     return np.array([np.asarray(v, dtype=float) for v in picked])
 
 
-def _segment_distances(codes: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(codes ^ query)
+class SegmentIndex:
+    """For each segment of some codes, a table from its value to the rows that have it."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = np.ascontiguousarray(codes).view(np.uint64).ravel()
+        self.rows = [np.argsort(c, kind="stable") for c in codes.T]
+        self.sizes = [np.bincount(c, minlength=len(FLIPS)) for c in codes.T]
+        self.starts = [np.cumsum(n) - n for n in self.sizes]
+
+    def probe(self, query: np.ndarray, segment: int, beyond: int, bits: int) -> np.ndarray:
+        """Rows that differ from the query in more than `beyond` and at most `bits` bits of a segment."""
+        values = int(query[segment]) ^ FLIPS[FLIPS_WITHIN[beyond] if beyond >= 0 else 0 : FLIPS_WITHIN[bits]]
+        sizes = self.sizes[segment][values]
+        ends = np.cumsum(sizes)
+        return self.rows[segment][np.repeat(self.starts[segment][values] - ends + sizes, sizes) + np.arange(ends[-1])]
+
+    def within(self, query: np.ndarray, radius: int, k: int, skip: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All rows within `radius` bits of a code but those marked in `skip`, and their distances.
+
+        The radius grows until it holds `k` rows, or is that of all codes. One more bit of it
+        means one more bit in one segment, in turn: a code that differs by more in every
+        segment lies beyond the radius.
+        """
+        code, seen = query.view(np.uint64)[0], skip.copy()
+        rows, far, held, probed = [], [], np.zeros(BITS + 1, dtype=int), [-1] * SEGMENTS
+        while True:
+            for segment, beyond in enumerate(probed):
+                bits = (radius - segment) // SEGMENTS
+                if bits > beyond:
+                    new = self.probe(query, segment, beyond, bits)
+                    new = new[~seen[new]]
+                    seen[new] = True
+                    rows.append(new)
+                    far.append(np.bitwise_count(self.codes[new] ^ code))
+                    held += np.bincount(far[-1], minlength=BITS + 1)
+                    probed[segment] = bits
+            if radius >= BITS or held[: radius + 1].sum() >= k:
+                break
+            radius += 1
+        found, apart = np.concatenate(rows), np.concatenate(far)
+        near = apart <= radius
+        return found[near], apart[near].astype(int)
 
 
 def search_radius(code: BinaryCode, x: np.ndarray, k: int, share: float = 0.95) -> int:
@@ -68,7 +115,7 @@ def search_radius(code: BinaryCode, x: np.ndarray, k: int, share: float = 0.95)
     queries = x[: min(200, len(x))]
     near = np.argsort(-(queries @ x.T), axis=1)[:, 1 : k + 1]
     codes = code.segments(x)
-    far = np.array([_segment_distances(codes[row], codes[i]).sum(1, dtype=int) for i, row in enumerate(near)])
+    far = np.array([np.bitwise_count(codes[row] ^ codes[i]).sum(1, dtype=int) for i, row in enumerate(near)])
     return int(np.quantile(far, share)) + 1 if far.size else BITS
 
 
@@ -81,17 +128,9 @@ def _search_floats(code: BinaryCode, radius: int, k: int) -> Callable:
         found = []
         if len(queries) and len(rows):
             x, q = (np.array([np.asarray(v, dtype=float) for v in t["v"]]) for t in (rows, queries))
-            ids, codes, asked = rows["id"].to_numpy(), code.segments(x), code.segments(q)
+            ids, index, asked = rows["id"].to_numpy(), SegmentIndex(code.segments(x)), code.segments(q)
             for i, query in enumerate(queries["id"].tolist()):
-                apart = _segment_distances(codes, asked[i])
-                others, r = ids != query, radius
-                while True:
-                    # Codes within r agree with the query up to r // SEGMENTS bits in some segment.
-                    probed = np.flatnonzero((apart.min(1) <= r // SEGMENTS) & others)
-                    near = probed[apart[probed].sum(1, dtype=int) <= r]
-                    if len(near) >= min(k, int(others.sum())) or r >= BITS:
-                        break
-                    r += SEGMENTS
+                near, _ = index.within(asked[i], radius, k, ids == query)
                 if len(near) > k:
                     rough = x[near] @ q[i]
                     near = near[rough >= np.partition(rough, -k)[-k] - 1e-9 * np.abs(rough).max()]
@@ -103,33 +142,26 @@ def _search_floats(code: BinaryCode, radius: int, k: int) -> Callable:
     return search
 
 
-def _search_codes(code: BinaryCode, k: int) -> Callable:
+def _search_codes(k: int) -> Callable:
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(rows):
-            x, q = (np.array([np.asarray(v, dtype=float) for v in t["v"]]) for t in (rows, queries))
-            ids, codes, asked = rows["id"].to_numpy(), code.segments(x), code.segments(q)
+            codes, asked = (t["v"].to_numpy(dtype=np.int64).view(np.uint16).reshape(-1, SEGMENTS) for t in (rows, queries))
+            ids, index = rows["id"].to_numpy(), SegmentIndex(codes)
             for i, query in enumerate(queries["id"].tolist()):
-                apart = _segment_distances(codes, asked[i])
-                closest = np.where(ids == query, BITS, apart.min(1))
-                seen, far = np.empty(0, dtype=int), np.empty(0, dtype=int)
-                for step in range(SEGMENT_BITS + 1):
-                    new = np.flatnonzero(closest == step)
-                    seen, far = np.r_[seen, new], np.r_[far, apart[new].sum(1, dtype=int)]
-                    # Any code not seen yet differs by more than `step` bits in every segment.
-                    if len(far) >= k and np.partition(far, k - 1)[k - 1] < SEGMENTS * (step + 1):
-                        break
-                best = np.lexsort((ids[seen], far))[:k]
-                found.append((np.full(len(best), query), ids[seen][best], -far[best].astype(float)))
+                near, far = index.within(asked[i], 0, k, ids == query)
+                best = np.lexsort((ids[near], far))[:k]
+                found.append((np.full(len(best), query), ids[near][best], -far[best].astype(float)))
         return _frame(found)
 
     return search
 
 
-def _search_all(rows: DataFrame, every: int, k: int, search: Callable) -> DataFrame:
+def _search_all(rows: DataFrame, every: int, k: int, search: Callable, index_rows: int) -> DataFrame:
     """Run `search` for the queries against all rows, in blocks, and keep each query's `k` best."""
     queries = rows.where(F.col("id") % every == 0)
-    shelves, desks = -(-rows.count() // INDEX_ROWS) or 1, -(-queries.count() // QUERY_ROWS) or 1
+    shelves = -(-rows.count() // index_rows) or 1
+    desks = max(-(-queries.count() // QUERY_ROWS), -(-LEAST_TASKS // shelves))
     spot = [F.pmod(F.xxhash64("id", F.lit("place")), F.lit(n)).alias(c) for n, c in ((shelves, "shelf"), (desks, "desk"))]
     to_all = [F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias(c) for n, c in ((desks, "desk"), (shelves, "shelf"))]
     shelved = rows.select("id", "v", spot[0], to_all[0])
@@ -158,7 +190,8 @@ def nearest(table: DataFrame, every: int = 20, k: int = 20, id_col: str = "vec_i
     if not len(x):
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score"))
     code = learn_code(x)
-    found = _search_all(rows, every, k, _search_floats(code, search_radius(code, x, k), k))
+    index_rows = max(1, INDEX_ROWS * BITS // max(BITS, x.shape[1]))
+    found = _search_all(rows, every, k, _search_floats(code, search_radius(code, x, k), k), index_rows)
     return found.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
@@ -167,11 +200,13 @@ def nearest_codes(table: DataFrame, every: int = 100, k: int = 20, id_col: str =
 
     Returns `query_id`, `rank` (from 1), `id_col` and `distance` (bits of 64); ties go to the
     smaller id. The radius searched in each code segment grows until the k-th distance found is
-    below what an unseen code could have. The same rows take part as in `nearest`.
+    within what has been covered. Only codes are shuffled. The same rows take part as in `nearest`.
     """
     rows = _rows(table, id_col, vector_col)
     x = _sample(rows, SAMPLE_ROWS)
     if not len(x):
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_col), F.lit(0).alias("distance"))
-    found = _search_all(rows, every, k, _search_codes(learn_code(x), k))
+    code = learn_code(x)
+    coded = pandas_udf(lambda v: pd.Series(code.segments(np.array([np.asarray(x, dtype=float) for x in v])).view(np.int64).ravel()), "long")
+    found = _search_all(rows.select("id", coded("v").alias("v")).checkpoint(), every, k, _search_codes(k), INDEX_ROWS)
     return found.select("query_id", "rank", F.col("id").alias(id_col), (-F.col("score")).cast("int").alias("distance"))
