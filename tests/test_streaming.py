@@ -12,7 +12,7 @@ from tideline.streaming import files as SF
 from tideline.streaming import launches as SL
 from tideline.streaming import topn as ST
 from tideline.streaming import words as SW
-from tideline.streaming.sinks import KeyedUpdates
+from tideline.streaming.sinks import AppendLog, KeyedUpdates
 
 FEED_SCHEMA = "partition int, offset bigint, ts timestamp, key string, value string"
 ACCESS_SCHEMA = "seq bigint, pt timestamp, line string"
@@ -168,3 +168,23 @@ def test_keyed_table_keeps_few_folders(spark, tmp_path):
             table.write(spark.createDataFrame(list(batch.items()), "word string, n int"), batch_id)
             assert {r["word"]: r["n"] for r in table.read(spark).collect()} == want
         assert len([f for f in os.listdir(table.path) if f.startswith("batch_id=")]) <= 4
+
+
+def test_micro_batch_of_one_file_is_parsed_by_all_cores(spark):
+    lines = spark.range(1_000).selectExpr("id as seq", "cast(id as string) as line").coalesce(1)
+    sizes = [n for n in SF.spread(lines).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+    assert sum(sizes) == 1_000 and len(sizes) >= spark.sparkContext.defaultParallelism
+
+
+def test_first_launches_compare_a_batch_with_the_pairs_seen(spark, tmp_path):
+    # Made-up launches; a device without an id counts as one device.
+    def batch(*rows):
+        return spark.createDataFrame([(seq, T0, _line(os="iOS", device=d, event="startup")) for seq, d in rows], ACCESS_SCHEMA)
+
+    log = AppendLog(str(tmp_path / "log"))
+    log.write(SL.first_launches(batch((1, "d1"), (0, "d1"), (2, None)), log.read_before(spark, 0)), 0)
+    for _ in range(2):  # the second time as after a failed commit
+        found = SL.first_launches(batch((3, "d1"), (5, "d2"), (4, "d2"), (6, None)), log.read_before(spark, 1))
+        assert "Pandas" not in found._jdf.queryExecution().executedPlan().toString()
+        log.write(found, 1)
+    assert sorted((r["seq"], r["device"]) for r in log.read(spark).collect()) == [(0, "d1"), (2, None), (4, "d2")]

@@ -1,25 +1,25 @@
 """Streaming launch counts and first-seen devices over a stream of access lines.
 
 Input is a streaming DataFrame with `seq`, `pt` and `line` columns (access lines landed
-as Parquet files, or a topic shaped that way). State lives in Spark's checkpointed state
-store, so a stop and restart from the checkpoint neither loses nor double counts input.
+as Parquet files, or a topic shaped that way). Counts live in Spark's checkpointed state
+store and the devices seen in a table written per micro-batch, so a stop and restart from
+the checkpoint neither loses nor double counts input.
 For large state, run with the RocksDB state store provider
 (`spark.sql.streaming.stateStore.providerClass`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tideline.operators import launches as L
 from tideline.operators.enrich import province_dim, sized_broadcast
 from tideline.operators.parsing import classify_access_lines, rejected_lines, valid_events
 from tideline.sinks.hashes import hash_rows
+from tideline.streaming.files import spread
 from tideline.streaming.sinks import AppendLog, KeyedUpdates, append_batch_writer, keyed_batch_writer
 
 
@@ -29,7 +29,7 @@ def _start(writer, checkpoint: str, trigger: dict | None):
 
 def start_rejects_log(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
     """Log the stream's invalid access lines (seq, pt, line) with the exactly-once file sink."""
-    bad = rejected_lines(classify_access_lines(lines))
+    bad = rejected_lines(classify_access_lines(spread(lines)))
     return _start(bad.writeStream.format("parquet").option("path", path), checkpoint, trigger).start()
 
 
@@ -39,7 +39,7 @@ def launch_counts(lines: DataFrame, dims: Sequence[str], lookup: DataFrame | Non
     The lookup join is a stream-static join: every micro-batch is joined to the
     province table (broadcast behind a row-count check) as it stands.
     """
-    ev = valid_events(classify_access_lines(lines), fields=tuple({"event", "ip", *dims}))
+    ev = valid_events(classify_access_lines(spread(lines)), fields=tuple({"event", "ip", *dims}))
     launches = L.startup_events(ev, require_ip=lookup is not None)
     if lookup is not None:
         launches = launches.join(sized_broadcast(province_dim(lookup)), on="ip", how="inner")
@@ -68,42 +68,13 @@ def run_launch_counts(
     return writer.foreachBatch(keyed_batch_writer(table, to_hash, client_factory)).start(), table
 
 
-SEEN_SCHEMA = "seen boolean"
-
-
-def _first_unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-seq row of a pair never emitted before, then mark the pair seen.
-
-    Rows arrive in Arrow-sized chunks; only the best row so far is kept, so a hot pair
-    costs constant memory.
-    """
-    if state.exists:
-        for _ in chunks:
-            pass
-        return
-    best = None
-    for chunk in chunks:
-        if chunk.empty:
-            continue
-        top = chunk.loc[[chunk["seq"].idxmin()]]
-        if best is None or top["seq"].iloc[0] < best["seq"].iloc[0]:
-            best = top
-    if best is not None:
-        state.update((True,))
-        yield best
-
-
-def first_launches(lines: DataFrame) -> DataFrame:
-    """Streaming first launches: each (os, device) emitted once over the query's life.
-
-    Within a micro-batch the row with the smallest seq wins; the set of emitted pairs is
-    kept in the checkpointed state store (one small entry per pair, never expired).
-    """
-    launches = L.startup_events(valid_events(classify_access_lines(lines)))
-    firsts = L.flatten_product(launches).groupBy("os", "device").applyInPandasWithState(
-        _first_unseen, L.FLAT_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return L.nest_product(firsts)
+def first_launches(lines: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """The first launch (smallest seq) of each (os, device) among `lines` that is not in `seen`."""
+    firsts = L.first_rows(L.startup_events(valid_events(classify_access_lines(lines))), ["os", "device"])
+    if seen is None:
+        return firsts
+    known = seen.select(F.col("os").alias("seen_os"), F.col("device").alias("seen_device"))
+    return firsts.join(known, F.col("os").eqNullSafe(F.col("seen_os")) & F.col("device").eqNullSafe(F.col("seen_device")), "left_anti")
 
 
 def run_new_devices(
@@ -116,6 +87,10 @@ def run_new_devices(
 ):
     """Start the first-launch stream; returns (query, AppendLog of emitted rows).
 
+    Each (os, device) is emitted once over the stream's life. The log is also the memory of the
+    pairs seen: a micro-batch is compared with what earlier ones emitted, so a replay emits the
+    same rows again into its own folder. Keep the log as long as the checkpoint.
+
     With `registry_key`, each micro-batch also sets the registry hash: per device, the
     uid of its latest first launch in the batch, so the hash ends with the latest one.
     """
@@ -124,5 +99,9 @@ def run_new_devices(
     def to_hash(batch: DataFrame) -> DataFrame:
         return hash_rows(L.latest_value(batch, "device", "uid"), registry_key, ["device"], "uid")
 
-    writer = _start(first_launches(lines).writeStream.outputMode("append"), checkpoint, trigger)
-    return writer.foreachBatch(append_batch_writer(log, to_hash if registry_key else None, client_factory)).start(), log
+    write = append_batch_writer(log, to_hash if registry_key else None, client_factory)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write(first_launches(spread(batch), log.read_before(batch.sparkSession, batch_id)), batch_id)
+
+    return _start(lines.writeStream, checkpoint, trigger).foreachBatch(process).start(), log
