@@ -6,6 +6,8 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tideline.operators.enrich import LOOKUP_FIELDS, launches_by_province, resolve_addresses
 from tideline.operators.launches import startup_events
 from tideline.plans import balances, behaviour, clickstream, keyed
@@ -132,3 +134,20 @@ def test_late_record_corrects_the_periods_it_falls_into(spark, tmp_path):
     job.process(messages((3, 20, 7), (4, 20, 8), (5, 40, "5.00")), 1)
     seconds = "int(balance)", "unix_seconds(valid_from)", "unix_seconds(valid_to)"
     assert sorted(map(tuple, job.read(spark).selectExpr(*seconds).collect()), key=lambda r: r[1]) == [(5, 10, 20), (8, 20, 30), (5, 30, None)]
+
+
+def test_many_tasks_write_a_day_that_holds_all_events(spark, tmp_path):
+    # Made-up events of one day.
+    event = F.to_json(F.struct(F.concat(F.lit("u"), "id").alias("uid"), (F.col("id") + 1_772_409_600_000).alias("time")))
+    lines = spark.range(2_000).select(F.col("id").alias("seq"), F.timestamp_millis("id").alias("pt"), event.alias("line"))
+    lookup = spark.createDataFrame([], "ip string, country string, province string, city string, isp string")
+    warehouse = EventWarehouse(str(tmp_path / "events"), lookup)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    saved = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        warehouse.process(lines, 0)
+    finally:
+        spark.conf.set(setting, saved)
+    stored = warehouse.read(spark)
+    assert stored.count() == 2_000 and len(stored.inputFiles()) > 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tideline.functions.access_json import EVENT_FIELDS
 from tideline.operators.parsing import classify_access_lines, rejected_lines, valid_events
 from tideline.plans.behaviour import placed_events
+from tideline.streaming.files import spread
 from tideline.streaming.sinks import AppendLog, read_batches
 
 log = logging.getLogger("tideline")
@@ -37,7 +38,7 @@ class EventWarehouse:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The foreachBatch function: add the batch's new events and log what became of its lines."""
         spark = batch.sparkSession
-        lines = classify_access_lines(batch).persist()
+        lines = classify_access_lines(spread(batch)).persist()
         events = placed_events(valid_events(lines), self.lookup).persist()
         try:
             fresh, stored = events, self._stored(spark)
@@ -49,7 +50,8 @@ class EventWarehouse:
                 same_days = earlier.join(F.broadcast(days), F.col("day").eqNullSafe(F.col("touched")), "left_semi")
                 held = same_days.select(F.struct(*EVENT_FIELDS).alias("held"))
                 fresh = events.join(held, F.struct(*[events[c] for c in EVENT_FIELDS]) == F.col("held"), "left_anti")
-            out = fresh.withColumn("batch_id", F.lit(batch_id)).repartition("day")
+            # Ranges keep the files few, and let many tasks write a day that holds most of the events.
+            out = fresh.withColumn("batch_id", F.lit(batch_id)).repartitionByRange("day", "seq")
             out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.path)
             self.rejected.write(rejected_lines(lines), batch_id)
             read, rejected = lines.count(), self._written(spark, self.rejected.path, batch_id)
