@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from tideline.operators.enrich import LOOKUP_FIELDS, launches_by_province, resolve_addresses
