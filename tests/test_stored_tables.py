@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from tideline.operators.enrich import LOOKUP_FIELDS, launches_by_province, resol
 from tideline.operators.launches import startup_events
 from tideline.plans import balances, behaviour, clickstream, keyed
 from tideline.sources.tables import read_table
+from tideline.streaming import balances as stored_balances
 from tideline.streaming import files as SF
 from tideline.streaming.addresses import AddressBook, run_address_book
 from tideline.streaming.balances import BalanceHistory
@@ -150,3 +152,19 @@ def test_many_tasks_write_a_day_that_holds_all_events(spark, tmp_path):
         spark.conf.set(setting, saved)
     stored = warehouse.read(spark)
     assert stored.count() == 2_000 and len(stored.inputFiles()) > 1
+
+
+def test_balance_messages_of_one_file_are_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    tasks = []
+
+    def parse(messages):
+        tasks.append(messages.rdd.getNumPartitions())
+        return balances.account_moments(messages)
+
+    monkeypatch.setattr(stored_balances, "account_moments", parse)
+    # A made-up topic of one partition.
+    rows = [(0, i, json.dumps({"userId": i, "type": 1, "balance": 5, "unitId": 1})) for i in range(40)]
+    feed = spark.createDataFrame(rows, "partition int, offset bigint, value string").withColumn("ts", F.timestamp_millis("offset")).coalesce(1)
+    job = BalanceHistory(str(tmp_path / "job"))
+    job.process(feed, 0)
+    assert tasks[0] > 1 and job.read(spark).count() == 40

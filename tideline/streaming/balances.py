@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.plans.balances import account_moments, history_rows, latest_moments, with_periods
+from tideline.streaming.files import spread
 from tideline.streaming.sinks import Snapshots
 
 HISTORY = "userId long, type int, balance decimal(18,2), unitId int, valid_from timestamp, valid_to timestamp"
@@ -22,7 +23,7 @@ class BalanceHistory:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The foreachBatch function: add the batch's messages, in whatever order they come."""
-        moments = account_moments(batch)
+        moments = account_moments(spread(batch, "partition", "offset"))
         stored, _ = self.state.before(batch.sparkSession, batch_id)
         if stored is not None:
             moments = latest_moments(moments.unionByName(stored.select(*moments.columns)))
