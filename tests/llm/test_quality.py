@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 
 
+import pandas as pd
+
+from tideline.llm import quality
 from tideline.llm.quality import score
 
 
@@ -29,3 +33,16 @@ def test_odd_rows_and_empty_tables(spark, make_docs):
     assert got.columns == [*docs.columns, "e", "verdict"]
     assert score(docs, labels.limit(0)).where("verdict.rejected").count() == 0
     assert score(docs.limit(0), labels).count() == 0
+
+
+def test_words_of_many_texts_take_little_memory():
+    # Made-up texts of 1,000 words, of which 200 differ.
+    texts = pd.Series([" ".join(f"word{chr(97 + i % 20)}{chr(97 + i % 10)}{chr(97 + (i + n) % 25)}" for i in range(1_000)).encode() for n in range(500)])
+    tracemalloc.start()
+    try:
+        told = quality._family_words(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert told["words"].map(set).tolist() == [set(quality.text_words(t)) for t in texts]
+    assert peak < 10_000_000

@@ -42,10 +42,17 @@ def text_words(text: bytes | None) -> list[str]:
 
 
 def _family_words(texts: pd.Series) -> pd.DataFrame:
-    """Each text's distinct words, and the smallest hash of three words in a row, which copies share."""
-    words = [text_words(t) for t in texts]
-    family = [min((xxhash.xxh64_intdigest(" ".join(g)) >> 1 for g in zip(w, w[1:], w[2:])), default=0) for w in words]
-    return pd.DataFrame({"family": family, "words": [list(set(w)) for w in words]})
+    """Each text's distinct words, and the smallest hash of three words in a row, which copies share.
+
+    Only one text's words are held in full; of the others, equal words are one object.
+    """
+    known: dict[str, str] = {}
+    families, told = [], []
+    for text in texts:
+        words = text_words(text)
+        families.append(min((xxhash.xxh64_intdigest(" ".join(g)) >> 1 for g in zip(words, words[1:], words[2:])), default=0))
+        told.append([known.setdefault(w, w) for w in set(words)])
+    return pd.DataFrame({"family": families, "words": told})
 
 
 @dataclass
