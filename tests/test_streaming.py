@@ -90,6 +90,37 @@ def test_first_launches_emitted_once(spark, tmp_path):
     assert got == [("", "", 6), ("Android", "d1", 4), ("iOS", "d1", 0), ("iOS", "d2", 1)]
 
 
+def _parsed_once(spark, tmp_path, dims, fields, lookup=None):
+    """Counts and rejected places of made-up lines that land in two waves and are parsed into a store."""
+    lines = [
+        _line(os="iOS", ip="10.0.0.1", event="startup", nu=1),
+        "not json",
+        _line(os="iOS", ip="10.0.0.1", event="startup", nu=1),
+        _line(os="iOS", ip="10.0.0.1", event="click", nu=1),
+        _line(os=None, ip=" ", event="startup"),
+        _line(os=7, event="startup"),
+        _line(os="iOS", ip="10.0.0.2", event="startup", nu=1),
+    ]
+    rows = [(i, T0, line) for i, line in enumerate(lines)]
+    landing, store, log = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "rejects")
+    for chunk, part in enumerate((rows[:3], rows[3:])):
+        _land(spark, part, ACCESS_SCHEMA, landing, chunk)
+        stream = SF.read_landed(spark, landing, ACCESS_SCHEMA + ", chunk int", 1).drop("chunk")
+        SL.store_launches(stream, fields, store).awaitTermination()
+        kept = SL.stored_lines(spark, store, fields)
+        q, table = SL.run_launch_counts(kept, dims, str(tmp_path / "table"), str(tmp_path / "ckpt"), lookup=lookup)
+        rejects = SL.start_rejects_log(kept, log, str(tmp_path / "log-ckpt"))
+        q.awaitTermination()
+        rejects.awaitTermination()
+    assert "parse_json" not in SL.launch_counts(kept, dims, lookup)._jdf.queryExecution().analyzed().toString()
+    assert sorted((r["seq"], r["line"]) for r in spark.read.parquet(log).collect()) == [(1, lines[1]), (5, lines[5])]
+    return {tuple(r) for r in table.read(spark, [*dims, "count"]).collect()}
+
+
+def test_launch_counts_and_rejects_log_share_one_parse(spark, tmp_path):
+    assert _parsed_once(spark, tmp_path, ["os", "nu"], ["event", "os", "nu"]) == {("iOS", 1, 3), (None, 0, 1)}
+
+
 def test_top_products_stream_equals_batch(spark, tmp_path):
     # Made-up product events with out-of-order and late times (milliseconds).
     times = [0, 40_000, 10_000, 400_000, 30_000, 100_000, 700_000, 20_000, 650_000, 980_000, 300_000]

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.access_json import EVENT_SCHEMA
 from tideline.operators import launches as L
 from tideline.operators.enrich import province_dim, sized_broadcast
-from tideline.operators.parsing import classify_access_lines, rejected_lines, valid_events
+from tideline.operators.parsing import classify_access_lines, launches_and_rejected, rejected_lines, valid_events
 from tideline.sinks.hashes import hash_rows
-from tideline.streaming.files import spread
+from tideline.streaming.files import read_landed, spread
 from tideline.streaming.sinks import AppendLog, KeyedUpdates, append_batch_writer, keyed_batch_writer
 
 
@@ -27,19 +28,46 @@ def _start(writer, checkpoint: str, trigger: dict | None):
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
 
 
+def store_launches(lines: DataFrame, fields: Sequence[str], store: str, trigger: dict | None = None):
+    """Parse a stream of access lines once into the folder `store`, for the streams that read `stored_lines`.
+
+    Kept are launches with their event `fields`, and rejected lines as they came. Spark's file sink
+    commits each exactly once.
+    """
+    kept = launches_and_rejected(classify_access_lines(spread(lines)), tuple(fields))
+    writer = kept.writeStream.format("parquet").partitionBy("kind").option("path", f"{store}/lines")
+    return _start(writer, f"{store}/progress", trigger).start()
+
+
+def stored_lines(spark: SparkSession, store: str, fields: Sequence[str]) -> DataFrame:
+    """Stream of what `store_launches` kept with the same `fields`."""
+    types = ", ".join(f"{n} {EVENT_SCHEMA[n].dataType.simpleString()}" for n in fields)
+    return read_landed(spark, f"{store}/lines", f"seq bigint, pt timestamp, {types}, line string, kind string")
+
+
 def start_rejects_log(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """Log the stream's invalid access lines (seq, pt, line) with the exactly-once file sink."""
-    bad = rejected_lines(classify_access_lines(spread(lines)))
+    """Log the stream's invalid access lines (seq, pt, line) with the exactly-once file sink.
+
+    `lines` are access lines, or `stored_lines`, which are parsed already.
+    """
+    if "kind" in lines.columns:
+        bad = lines.where("kind = 'rejected'").select("seq", "pt", "line")
+    else:
+        bad = rejected_lines(classify_access_lines(spread(lines)))
     return _start(bad.writeStream.format("parquet").option("path", path), checkpoint, trigger).start()
 
 
 def launch_counts(lines: DataFrame, dims: Sequence[str], lookup: DataFrame | None = None) -> DataFrame:
     """Streaming launch counts per `dims`; with `lookup`, launches are resolved to a province.
 
-    The lookup join is a stream-static join: every micro-batch is joined to the
-    province table (broadcast behind a row-count check) as it stands.
+    `lines` are access lines, or `stored_lines`, which are parsed already. The lookup join is a
+    stream-static join: every micro-batch is joined to the province table (broadcast behind a
+    row-count check) as it stands.
     """
-    ev = valid_events(classify_access_lines(spread(lines)), fields=tuple({"event", "ip", *dims}))
+    if "kind" in lines.columns:
+        ev = lines.where("kind = 'launch'")
+    else:
+        ev = valid_events(classify_access_lines(spread(lines)), fields=tuple({"event", "ip", *dims}))
     launches = L.startup_events(ev, require_ip=lookup is not None)
     if lookup is not None:
         launches = launches.join(sized_broadcast(province_dim(lookup)), on="ip", how="inner")
