@@ -121,6 +121,11 @@ def test_launch_counts_and_rejects_log_share_one_parse(spark, tmp_path):
     assert _parsed_once(spark, tmp_path, ["os", "nu"], ["event", "os", "nu"]) == {("iOS", 1, 3), (None, 0, 1)}
 
 
+def test_province_counts_read_parsed_launches(spark, tmp_path):
+    lookup = spark.createDataFrame([("10.0.0.1", "North"), ("10.0.0.2", "South"), (" ", "Nowhere")], "ip string, province string")
+    assert _parsed_once(spark, tmp_path, ["province", "nu"], ["event", "ip", "nu"], lookup) == {("North", 1, 2), ("South", 1, 1)}
+
+
 def test_top_products_stream_equals_batch(spark, tmp_path):
     # Made-up product events with out-of-order and late times (milliseconds).
     times = [0, 40_000, 10_000, 400_000, 30_000, 100_000, 700_000, 20_000, 650_000, 980_000, 300_000]
