@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 #: Labelled documents that the classifiers are fitted on at most.
 SAMPLE_ROWS = 20_000
@@ -21,6 +23,8 @@ BROADCAST_SITES = 200_000
 #: Log-odds taken off every text's toxicity, so that one weak word does not reject a clean text.
 CAUTION = 3.5
 WORDS = re.compile(r"[^\W\d_]+")
+FAMILY_WORDS = pa.struct([("family", pa.int64()), ("words", pa.list_(pa.string()))])
+EVIDENCE = pa.struct([("poor", pa.float64()), ("toxic", pa.float64())])
 
 
 def shape_features(text: bytes | None) -> list[float]:
@@ -41,7 +45,17 @@ def text_words(text: bytes | None) -> list[str]:
     return WORDS.findall(text.decode("utf-8", "replace").lower()) if text else []
 
 
-def _family_words(texts: pd.Series) -> pd.DataFrame:
+def _each(texts: pa.Array) -> Iterator[bytes | None]:
+    """The texts one by one, so that a task never holds a second copy of them all."""
+    return (text.as_py() for text in texts)
+
+
+def _columns(found: pd.DataFrame, schema: pa.DataType) -> pa.Array:
+    """The columns of `found` as one struct column."""
+    return pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in schema], fields=list(schema))
+
+
+def _family_words(texts: Iterable[bytes | None]) -> pd.DataFrame:
     """Each text's distinct words, and the smallest hash of three words in a row, which copies share.
 
     Only one text's words are held in full; of the others, equal words are one object.
@@ -83,11 +97,14 @@ class Classifier:
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "_finder"}
 
-    def evidence(self, texts: pd.Series) -> pd.DataFrame:
-        x = np.array([shape_features(t) for t in texts], dtype=float).reshape(-1, len(self.mean))
+    def evidence(self, texts: Iterable[bytes | None]) -> pd.DataFrame:
+        shapes, toxic = [], []
+        for t in texts:
+            shapes.append(shape_features(t))
+            toxic.append(self.toxic_base + sum(self.words[w] for w in self._told(t)))
+        x = np.array(shapes, dtype=float).reshape(-1, len(self.mean))
         z = (x - self.mean) / self.scale
         poor = np.c_[np.ones(len(z)), z, z**2] @ self.weights
-        toxic = [self.toxic_base + sum(self.words[w] for w in self._told(t)) for t in texts]
         return pd.DataFrame({"poor": np.clip(poor, -12, 12), "toxic": np.clip(toxic, -12, 12)})
 
 
@@ -115,7 +132,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, leas
     picked = labels.select("doc_id", "quality", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "toxic").limit(sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").checkpoint()
 
-    shape = pandas_udf(lambda texts: pd.Series([shape_features(t) for t in texts]), "array<double>")
+    shape = arrow_udf(lambda texts: pa.array(map(shape_features, _each(texts)), pa.list_(pa.float64())), "array<double>")
     rows = sample.select(shape(F.col("text").cast("binary")).alias("x"), "quality", "toxic").toPandas()
     if rows.empty:
         k = len(shape_features(None))
@@ -127,7 +144,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, leas
 
     toxic_docs = int((rows["toxic"] == 1).sum())
     clean_docs = len(rows) - toxic_docs
-    told = pandas_udf(_family_words, "family long, words array<string>")
+    told = arrow_udf(lambda texts: _columns(_family_words(_each(texts)), FAMILY_WORDS), "family long, words array<string>")
     families = sample.select("toxic", told(F.col("text").cast("binary")).alias("t")).select("toxic", "t.family", F.explode("t.words").alias("word"))
     counts = families.groupBy("word").agg(*[F.count_distinct(F.when(F.col("toxic") == t, F.col("family"))).alias(c) for t, c in ((1, "bad"), (0, "good"))])
     share = toxic_docs / max(1, clean_docs)
@@ -191,7 +208,7 @@ def score(docs: DataFrame, labels: DataFrame, site: str = "source", section: str
     read twice, so that they never move between machines.
     """
     model = fit(docs, labels, sample_rows)
-    evidence = pandas_udf(model.evidence, "poor double, toxic double")
+    evidence = arrow_udf(lambda texts: _columns(model.evidence(_each(texts)), EVIDENCE), "poor double, toxic double")
     text = F.col("text").cast("binary")
     first = docs.select(F.col(site).alias("site"), F.col(section).alias("section"), evidence(text).alias("e"))
     priors = site_priors(first.select("site", "section", _probability(F.col("e.poor")).alias("poor"), _probability(F.col("e.toxic")).alias("toxic")), "site", "section").checkpoint()
