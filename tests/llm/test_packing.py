@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tideline.llm import packing
+from tideline.llm.tokens import WordIds
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,14 @@ def test_pieces_equal_the_tokenizer(make_docs, vocabulary):
         assert list(mine.itertuples(index=False, name=None)) == want
 
 
+def test_ids_are_kept_only_for_words_that_come_again(vocabulary):
+    words = WordIds(vocabulary)
+    words.ids(b" ".join(b"once%d" % i for i in range(2000)))
+    assert len(words) < 200
+    assert words.ids(b"again, again,") == words.ids(b"again, again,")
+    assert b"again," in words
+
+
 @pytest.mark.parametrize("shard", [4096, 60])
 def test_packing_is_gapless_and_tight(spark, monkeypatch, shard):
     monkeypatch.setattr(packing, "SHARD_PIECES", shard)

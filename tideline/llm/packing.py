@@ -5,14 +5,14 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from tideline.llm.grouped import sorted_runs
 from tideline.llm.tokens import word_ids
@@ -37,16 +37,21 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, id_col:
     of a tokenizer file that every machine has.
     """
 
-    @pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
-    def cut(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
+    def cut(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = word_ids(vocabulary)
+        step = 4 * capacity
         for texts in parts:
-            rows = []
-            for text in texts:
-                ids = words.ids(text) + bytes(4)
-                step = 4 * capacity
-                rows.append([(i, i * capacity, len(p) // 4, zlib.crc32(p)) for i, p in enumerate(ids[s : s + step] for s in range(0, len(ids), step))])
-            yield pd.Series(rows)
+            ends, columns = array("i", [0]), [array("i"), array("q"), array("q"), array("q")]
+            for text in texts:  # one by one, so that a task holds no second copy of them all
+                ids = words.ids(text.as_py()) + bytes(4)
+                for i, s in enumerate(range(0, len(ids), step)):
+                    piece = ids[s : s + step]
+                    for column, x in zip(columns, (i, i * capacity, len(piece) // 4, zlib.crc32(piece))):
+                        column.append(x)
+                ends.append(len(columns[0]))
+            pieces = pa.StructArray.from_arrays([pa.array(np.array(c)) for c in columns], names=["piece", "start", "length", "ids_crc32"])
+            yield pa.ListArray.from_arrays(pa.array(np.array(ends)), pieces)
 
     return docs.select(F.col(id_col), F.explode(cut(F.col(text_col).cast("binary"))).alias("p")).select(id_col, "p.*")
 
